@@ -1,0 +1,67 @@
+"""Compare a Spark result with SQL over the same Parquet tables in DuckDB."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["raw_events", "event_csv_lines", "redelivered_events", "rec_lines", "user_lookups"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 6)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    return v
+
+
+def rows_of_spark(df) -> list:
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_sql(con, sql: str) -> list:
+    res = con.execute(sql)
+    out = []
+    for r in res.fetchall():
+        out.append(tuple(_norm(x) for x in r))
+    return sorted(out, key=repr)
+
+
+def assert_same(df, sql: str, data_dir: str) -> int:
+    con = duck(data_dir)
+    cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert df.columns == cols, (df.columns, cols)
+    got, want = rows_of_spark(df), rows_of_sql(con, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    assert not diff, diff[:5]
+    return len(got)
