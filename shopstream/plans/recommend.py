@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import ratings as RT
+from shopstream.operators.approx_topk import approx_recommend_top_k as pruned_top_k
 from shopstream.operators import recommender as M
 from shopstream.plans.events import CLEAN_EVENTS_SQL, clean_raw_events
 from shopstream.sources.tables import read_table
@@ -112,3 +113,9 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = fitted_model(spark, data_dir)
     users = picked_users(read_table(spark, data_dir, "user_lookups"))
     return M.recommend_for_users(model, users, 10)
+
+
+def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best products for every user, scoring only the most promising product clusters."""
+    _, model = fitted_model(spark, data_dir)
+    return pruned_top_k(model, 10)
