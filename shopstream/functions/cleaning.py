@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shopstream.schemas import CLEAN_COLUMNS
 
-# Event time layout once the zone suffix is gone: four-digit year and
-# two-digit month, day, hour, minute and second.
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# Event time layout once the zone suffix is gone (yyyy-MM-dd HH:mm:ss): four-
+# digit year and two-digit month, day, hour, minute and second.
+UTC_SUFFIX = " UTC"
 EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # An id: optional white space and sign, digits, an optional decimal part that
@@ -38,8 +38,9 @@ def blank_brand_to_null(brand: Column | str) -> Column:
 
 
 def strip_utc_suffix(event_time: Column | str) -> Column:
-    """Remove one trailing ' UTC' (exact case); other text passes unchanged."""
-    return F.regexp_replace(_col(event_time), " UTC$", "")
+    """Remove one trailing ' UTC' (exact case, at the very end); other text passes unchanged."""
+    t = _col(event_time)
+    return F.when(t.endswith(UTC_SUFFIX), F.substr(t, F.lit(1), F.length(t) - len(UTC_SUFFIX))).otherwise(t)
 
 
 def parse_event_time(event_time: Column | str) -> Column:
@@ -49,12 +50,14 @@ def parse_event_time(event_time: Column | str) -> Column:
     stripped; unpadded fields, a 'T' separator, a lower-case zone or an
     impossible calendar date give NULL.  The session zone must be UTC
     (see :func:`shopstream.session.use_utc`).
+
+    Once the shape check has passed, the text is exactly
+    ``yyyy-MM-dd HH:mm:ss``, which Spark's built-in string-to-timestamp cast
+    reads (several times faster than a pattern-based parse); an impossible
+    date or time makes the cast NULL.
     """
     stripped = strip_utc_suffix(event_time)
-    return F.when(
-        stripped.rlike(EVENT_TIME_SHAPE),
-        F.try_to_timestamp(stripped, F.lit(EVENT_TIME_PATTERN)),
-    )
+    return F.when(stripped.rlike(EVENT_TIME_SHAPE), stripped.try_cast("timestamp"))
 
 
 def parse_price(price: Column | str) -> Column:
