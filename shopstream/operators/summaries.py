@@ -131,3 +131,11 @@ def ingest_validation_counts(raw: DataFrame, clean_cols: dict) -> DataFrame:
     aggs += [F.count_if(F.col(f"bad_{n}")).alias(f"bad_{n}") for n, _, _ in checks]
     aggs += [F.countDistinct("date").alias("dates")]
     return projected.agg(*aggs)
+
+
+def hourly_event_counts(clean: DataFrame) -> DataFrame:
+    """Events per UTC hour and event type of rows with a parsed time."""
+    timed = clean.where(F.col("event_ts").isNotNull())
+    return timed.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )

@@ -258,3 +258,14 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_EVENT_COUNTS_SQL = f"SELECT date, event_type, count(*) AS events FROM ({CLEAN_EVENTS_SQL}) GROUP BY date, event_type"
+
+
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC hour and event type, the batch form of the streaming hourly counts."""
+    return S.hourly_event_counts(clean_raw_events(spark, data_dir))
+
+
+HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_ts) AS hour_start, event_type, count(*) AS events
+FROM ({CLEAN_EVENTS_SQL}) WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""

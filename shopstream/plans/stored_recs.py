@@ -184,3 +184,11 @@ FROM (
   FROM ({USER_RECS_LOOKUP_SQL})
 ) WHERE rank <= 10
 """
+
+
+def recs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected stored lines with their file name, line number and text."""
+    return R.quarantine(parsed_rec_lines(spark, data_dir))
+
+
+RECS_QUARANTINE_SQL = f"SELECT file_name, line_no, line FROM ({PARSED_REC_LINES_SQL}) WHERE NOT accepted"

@@ -26,6 +26,7 @@ CASES = [
     (E.top_summary_rows, E.TOP_SUMMARY_ROWS_SQL),
     (E.event_type_preview, E.EVENT_TYPE_PREVIEW_SQL),
     (E.daily_event_counts, E.DAILY_EVENT_COUNTS_SQL),
+    (E.hourly_event_counts, E.HOURLY_EVENT_COUNTS_SQL),
 ]
 
 

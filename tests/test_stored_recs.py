@@ -20,6 +20,7 @@ CASES = [
     (P.recs_have_scores, P.RECS_HAVE_SCORES_SQL),
     (P.user_recs_lookup, P.USER_RECS_LOOKUP_SQL),
     (P.user_recommendation_report, P.USER_RECOMMENDATION_REPORT_SQL),
+    (P.recs_quarantine, P.RECS_QUARANTINE_SQL),
 ]
 
 
