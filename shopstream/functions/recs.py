@@ -89,12 +89,16 @@ def parse_line(text: str | None) -> dict:
     return {"accepted": accepted, "user_id": user_id, "recommendations": recs}
 
 
-@F.pandas_udf(PARSED_LINE)
-def _parse_lines(lines: pd.Series) -> pd.DataFrame:
+def _parse_batch(lines: pd.Series) -> pd.DataFrame:
     rows = [_for_arrow(parse_line(v)) for v in lines]
     return pd.DataFrame(rows, columns=["accepted", "user_id", "recommendations"])
 
 
+# Marked nondeterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each line is parsed exactly once.
+_parse_lines = F.pandas_udf(_parse_batch, PARSED_LINE).asNondeterministic()
+
+
 def parse_rec_line(line: Column | str) -> Column:
     """Struct (accepted, user_id, recommendations) of one stored line."""
     p = _parse_lines(F.col(line) if isinstance(line, str) else line)
