@@ -5,32 +5,23 @@ A stored line is accepted only when it is exactly one JSON object whose
 and whose every item is an object holding both a ``product_id`` and a
 ``rating`` key.  Spark's ``from_json`` ignores text after the first object
 and coerces mismatched types, and ``parse_json`` rejects the ``NaN`` ratings
-that stored files contain, so the check runs as an Arrow-batched pandas UDF
-around Python's ``json`` parser; all grouping and ordering stays in Spark.
+that stored files contain, so lines are checked by Python's ``json`` parser
+inside ``mapInArrow`` tasks that build Arrow arrays directly (NaN ratings
+stay NaN, distinct from NULL); all grouping and ordering stays in Spark.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# Ratings cross the Arrow boundary as exact decimal text: pandas would turn a
-# NaN rating into NULL, and the two must stay apart.
-_ITEM_TEXT = T.StructType(
-    [T.StructField("product_id", T.LongType(), True), T.StructField("rating", T.StringType(), True)]
-)
-PARSED_LINE = T.StructType(
-    [
-        T.StructField("accepted", T.BooleanType(), False),
-        T.StructField("user_id", T.StringType(), True),
-        T.StructField("recommendations", T.ArrayType(_ITEM_TEXT, True), True),
-    ]
-)
+
+# Arrow types of the parsed columns; they match STORED_LIST in shopstream.schemas.
+_ITEMS = pa.list_(pa.struct([("product_id", pa.int64()), ("rating", pa.float64())]))
+PARSED_COLUMNS = "accepted boolean, user_id string, recommendations array<struct<product_id:bigint,rating:double>>"
 
 _INT64 = (-(2**63), 2**63 - 1)
 
@@ -52,23 +43,6 @@ def _item(v) -> dict:
     return {"product_id": pid, "rating": rating}
 
 
-def _rating_text(r: float | None) -> str | None:
-    if r is None:
-        return None
-    if r != r:
-        return "NaN"
-    if r in (float("inf"), float("-inf")):
-        return "Infinity" if r > 0 else "-Infinity"
-    return repr(r)
-
-
-def _for_arrow(parsed: dict) -> dict:
-    recs = parsed["recommendations"]
-    if recs is not None:
-        recs = [{"product_id": i["product_id"], "rating": _rating_text(i["rating"])} for i in recs]
-    return {**parsed, "recommendations": recs}
-
-
 def parse_line(text: str | None) -> dict:
     """Parse one stored line into (accepted, user_id, recommendations)."""
     try:
@@ -89,24 +63,17 @@ def parse_line(text: str | None) -> dict:
     return {"accepted": accepted, "user_id": user_id, "recommendations": recs}
 
 
-def _parse_batch(lines: pd.Series) -> pd.DataFrame:
-    rows = [_for_arrow(parse_line(v)) for v in lines]
-    return pd.DataFrame(rows, columns=["accepted", "user_id", "recommendations"])
-
-
-# Marked nondeterministic only so that the optimizer never copies the call
-# into a pushed-down filter: each line is parsed exactly once.
-_parse_lines = F.pandas_udf(_parse_batch, PARSED_LINE).asNondeterministic()
-
-
-def parse_rec_line(line: Column | str) -> Column:
-    """Struct (accepted, user_id, recommendations) of one stored line."""
-    p = _parse_lines(F.col(line) if isinstance(line, str) else line)
-    items = F.transform(
-        p["recommendations"],
-        lambda x: F.struct(x["product_id"].alias("product_id"), x["rating"].cast("double").alias("rating")),
-    )
-    return F.struct(p["accepted"].alias("accepted"), p["user_id"].alias("user_id"), items.alias("recommendations"))
+def parse_batches(batches: Iterator[pa.RecordBatch], text_column: str = "line") -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: append (accepted, user_id, recommendations) to each batch."""
+    for batch in batches:
+        parsed = [parse_line(v) for v in batch.column(text_column).to_pylist()]
+        accepted = pa.array([p["accepted"] for p in parsed], pa.bool_())
+        users = pa.array([p["user_id"] for p in parsed], pa.string())
+        items = pa.array([p["recommendations"] for p in parsed], _ITEMS)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, accepted, users, items],
+            names=[*batch.schema.names, "accepted", "user_id", "recommendations"],
+        )
 
 
 def is_blank(line: Column | str) -> Column:

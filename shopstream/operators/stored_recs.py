@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.recs import is_blank, parse_rec_line
+from shopstream.functions.recs import PARSED_COLUMNS, is_blank, parse_batches
 
 READ_ORDER = ["file_name", "line_no"]
 
@@ -25,9 +25,9 @@ def parse_stored_lines(lines: DataFrame, suffix: str = ".json") -> DataFrame:
 
     Columns: file_name, line_no, line, accepted, user_id, recommendations.
     """
-    kept = lines.where(F.col("file_name").endswith(suffix) & ~is_blank("line"))
-    parsed = kept.select(*READ_ORDER, "line", parse_rec_line("line").alias("p"))
-    return parsed.select(*READ_ORDER, "line", "p.accepted", "p.user_id", "p.recommendations")
+    kept = lines.where(F.col("file_name").endswith(suffix) & ~is_blank("line")).select(*READ_ORDER, "line")
+    schema = f"file_name string, line_no bigint, line string, {PARSED_COLUMNS}"
+    return kept.mapInArrow(parse_batches, schema)
 
 
 def json_recs_scan(parsed: DataFrame) -> DataFrame:
