@@ -33,13 +33,14 @@ class AlsSettings:
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit non-negative implicit ALS on (user_id, product_id, rating) rows.
 
-    Block counts follow the cluster's default parallelism, between 10 and
-    400, so each half-iteration spreads over the executors without the
-    per-block exchange growing quadratically on very large clusters.  Held-out pairs whose
+    Block counts follow the cluster's default parallelism, between 2 and
+    400: each half-iteration spreads over the executors, while top-k scoring,
+    which pairs every user block with every product block, does not grow
+    quadratically on very large clusters.  Held-out pairs whose
     user or product never occurs in training are dropped when scored.
     """
     spark = train.sparkSession
-    blocks = settings.num_blocks or min(400, max(10, spark.sparkContext.defaultParallelism))
+    blocks = settings.num_blocks or min(400, max(2, spark.sparkContext.defaultParallelism))
     als = ALS(
         userCol="user_id",
         itemCol="product_id",
