@@ -138,3 +138,31 @@ def test_rmse_matches_numpy_and_empty_input(spark):
     assert row.n == 2 and row.rmse == pytest.approx(math.sqrt(((3 - 0.5) ** 2 + (1 - 1.25) ** 2) / 2))
     empty = M.rmse(preds.where("false")).first()
     assert empty.n == 0 and empty.rmse is None
+
+
+def implicit_objective(model, rows, alpha=20.0, reg=0.1):
+    """Confidence-weighted squared error over all pairs plus the scaled L2 penalty."""
+    users = sorted({r.user_id for r in rows})
+    items = sorted({r.product_id for r in rows})
+    ui, ii = {u: i for i, u in enumerate(users)}, {p: i for i, p in enumerate(items)}
+    counts = np.zeros((len(users), len(items)))
+    for r in rows:
+        counts[ui[r.user_id], ii[r.product_id]] = r.rating
+    uf, pf = factor_arrays(model)
+    x = np.stack([uf[u] for u in users])
+    y = np.stack([pf[p] for p in items])
+    seen = counts > 0
+    err = (1 + alpha * counts) * (seen - x @ y.T) ** 2
+    penalty = reg * ((seen.sum(1) * (x**2).sum(1)).sum() + (seen.sum(0) * (y**2).sum(1)).sum())
+    return err.sum() + penalty
+
+
+def test_objective_is_stable_across_seeds_and_falls_with_rounds(spark):
+    split = P.train_test_split(spark, sf_dir("sf0.001"))
+    train = split.where(~F.col("is_test")).drop("is_test")
+    rows = train.collect()
+    base = implicit_objective(M.fit_als(train), rows)
+    other = implicit_objective(M.fit_als(train, M.AlsSettings(seed=7)), rows)
+    longer = implicit_objective(M.fit_als(train, M.AlsSettings(max_iter=12)), rows)
+    assert abs(base - other) <= 0.05 * base
+    assert longer < base
