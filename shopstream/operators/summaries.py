@@ -63,36 +63,46 @@ def _ranked(summary: DataFrame, key: str, name: str) -> DataFrame:
     return summary.select(F.lit(name).alias("summary"), F.col(key).cast("string").alias("key"), "events")
 
 
+def stack(by_category: DataFrame, by_brand: DataFrame) -> DataFrame:
+    """Separate category and brand summaries as one (summary, key, events) table."""
+    return _ranked(by_category, "cat_l1", "cat_l1").unionByName(_ranked(by_brand, "brand", "brand"))
+
+
 def _by_events():
     # Total order: most events first, ties broken by key with NULL last.
     return [F.desc("events"), F.asc_nulls_last("key")]
 
 
-def sort_by_events(by_category: DataFrame, by_brand: DataFrame) -> DataFrame:
-    """Rank the category and brand summaries by events, most first.
+def rank_summaries(stacked: DataFrame) -> DataFrame:
+    """Rank each summary of a stacked (summary, key, events) table by events.
 
     Ranks run 1..n within each summary without gaps; ties are broken by key
-    so the order is total and repeatable.
+    so the order is total and repeatable.  The window only sees aggregated
+    rows, one per distinct key.
     """
-    both = _ranked(by_category, "cat_l1", "cat_l1").unionByName(_ranked(by_brand, "brand", "brand"))
     w = Window.partitionBy("summary").orderBy(*_by_events())
-    return both.select("summary", F.row_number().over(w).alias("rank"), "key", "events")
+    return stacked.select("summary", F.row_number().over(w).alias("rank"), "key", "events")
+
+
+def sort_by_events(by_category: DataFrame, by_brand: DataFrame) -> DataFrame:
+    """Rank the category and brand summaries by events, most first."""
+    return rank_summaries(stack(by_category, by_brand))
 
 
-def top_rows(summary: DataFrame, key: str, name: str, k: int = 10) -> DataFrame:
-    """The ``k`` groups of one summary with most events, ranked 1..k.
+def top_of_summaries(stacked: DataFrame, names=("cat_l1", "brand"), k: int = 10) -> DataFrame:
+    """The ``k`` groups with most events of each named summary, ranked 1..k.
 
-    ``orderBy().limit()`` plans as a map-side top-k, so only ``k`` rows per
-    task reach the final ranking.
+    A rank filter on the per-summary window lets Spark keep only the first
+    ``k`` rows of each summary in every partition before the window's
+    shuffle (a window group limit), over one aggregation of the input.
     """
-    top = _ranked(summary, key, name).orderBy(*_by_events()).limit(k)
-    w = Window.orderBy(*_by_events())
-    return top.select("summary", F.row_number().over(w).alias("rank"), "key", "events")
+    wanted = stacked.where(F.col("summary").isin(list(names)))
+    return rank_summaries(wanted).where(F.col("rank") <= F.lit(k))
 
 
 def top_summary_rows(by_category: DataFrame, by_brand: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` categories and top ``k`` brands by events."""
-    return top_rows(by_category, "cat_l1", "cat_l1", k).unionByName(top_rows(by_brand, "brand", "brand", k))
+    return top_of_summaries(stack(by_category, by_brand), ("cat_l1", "brand"), k)
 
 
 def event_type_preview(by_type: DataFrame, n: int = 10) -> DataFrame:

@@ -216,8 +216,8 @@ SELECT event_type, events, events / sum(events) OVER () AS share FROM ({EVENTS_B
 
 
 def sort_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_raw_events(spark, data_dir)
-    return S.sort_by_events(S.events_by_category(clean), S.events_by_brand(clean))
+    stacked = S.stacked_summaries(clean_raw_events(spark, data_dir), ("cat_l1", "brand"))
+    return S.rank_summaries(stacked)
 
 
 SORT_BY_EVENTS_SQL = f"""
@@ -234,8 +234,8 @@ FROM s
 
 
 def top_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_raw_events(spark, data_dir)
-    return S.top_summary_rows(S.events_by_category(clean), S.events_by_brand(clean))
+    stacked = S.stacked_summaries(clean_raw_events(spark, data_dir), ("cat_l1", "brand"))
+    return S.top_of_summaries(stacked, ("cat_l1", "brand"), 10)
 
 
 TOP_SUMMARY_ROWS_SQL = f"SELECT * FROM ({SORT_BY_EVENTS_SQL}) WHERE rank <= 10"
