@@ -45,9 +45,8 @@ def write_summaries(clean: DataFrame, summaries_root: str) -> None:
     try:
         for key in S.SUMMARY_NAMES:
             one = stacked.where(F.col("summary") == key).select(F.col("key").alias(key), "events")
-            if key != "event_type":
-                one = one.orderBy(F.desc("events"), F.asc_nulls_last(key))
-            write_summary_csv(one, summary_path(summaries_root, key))
+            order = None if key == "event_type" else [F.desc("events"), F.asc_nulls_last(key)]
+            write_summary_csv(one, summary_path(summaries_root, key), order)
     finally:
         stacked.unpersist()
 
