@@ -1,14 +1,15 @@
 """Command-line entry points.
 
-    python -m shopstream ingest --source S [--fallback F] --table T --summaries O
+    python -m shopstream [--checkpoint-dir C] ingest --source S [--fallback F] --table T --summaries O
     python -m shopstream als --source S [--fallback F] --recs R
     python -m shopstream report --summaries O
     python -m shopstream redeliver --delivery D --table T
     python -m shopstream landing --landing L --table T
     python -m shopstream load-recs --recs R [--quarantine Q]
 
-Run them with ``spark-submit -m``-style launchers or plain ``python -m`` with
-a configured Spark installation; every location is a Hadoop-compatible URI.
+Run them with ``python -m shopstream`` against a configured Spark
+installation, or submit ``shopstream/__main__.py`` with ``spark-submit``;
+every location is a Hadoop-compatible URI.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from shopstream.sources.csv_events import read_event_csv
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shopstream", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
+    p.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for checkpoints, used only when the cluster configuration names none",
+    )
     sub = p.add_subparsers(dest="command", required=True)
 
     ingest = sub.add_parser("ingest", help="clean the raw CSV export into the event table and write summaries")
@@ -59,6 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"shopstream-{args.command}")
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.command == "ingest":
         jobs.ingest_clean_job(spark, args.source, args.fallback, args.table, args.summaries)
         print("ingest completed")
