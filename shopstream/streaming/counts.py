@@ -10,7 +10,9 @@ with their new totals, and :func:`versioned_sink` writes them to a folder of
 their own (``batch=<id>``).  Rewriting a replayed batch replaces that folder
 with the same rows, so the sink is idempotent; :func:`read_running_counts`
 takes each group's total from its latest batch.  Nothing ever rewrites the
-full state, however many groups there are.
+full state, however many groups there are; :func:`snapshot_running_counts`
+periodically writes the current totals to a new folder so that readers start
+from it and only add the batches written since.
 """
 
 from __future__ import annotations
@@ -46,12 +48,47 @@ def versioned_sink(out_path: str):
     return write
 
 
-def read_running_counts(spark: SparkSession, out_path: str, keys: list[str], value: str = "events") -> DataFrame:
-    """The current total of every group: its value in the latest batch that changed it."""
-    updates = spark.read.parquet(out_path)
+def read_running_counts(
+    spark: SparkSession, out_path: str, keys: list[str], value: str = "events", snapshot_path: str | None = None
+) -> DataFrame:
+    """The current total of every group: its value in the latest batch that changed it.
+
+    With ``snapshot_path`` (written by :func:`snapshot_running_counts`), only
+    the batch folders newer than the snapshot are read (partition pruning on
+    the batch number), so reading does not grow with the stream's history.
+    """
+    updates = _with_previous(spark, out_path, snapshot_path)
     return updates.groupBy(*keys).agg(F.max_by(value, BATCH_COLUMN).alias(value))
 
 
+def snapshot_running_counts(
+    spark: SparkSession, out_path: str, keys: list[str], snapshot_path: str,
+    value: str = "events", previous_snapshot: str | None = None,
+) -> None:
+    """Write every group's current total, tagged with its batch, to a new snapshot folder.
+
+    Later reads start from the snapshot and only add newer batches.
+    """
+    current = (
+        _with_previous(spark, out_path, snapshot_path=previous_snapshot)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(value, BATCH_COLUMN), BATCH_COLUMN).alias("last"))
+        .select(*keys, "last.*")
+    )
+    current.write.mode("overwrite").parquet(snapshot_path)
+
+
+def _with_previous(spark: SparkSession, out_path: str, snapshot_path: str | None) -> DataFrame:
+    updates = spark.read.parquet(out_path)
+    if snapshot_path is None:
+        return updates
+    snap = spark.read.parquet(snapshot_path)
+    last = snap.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return updates
+    return updates.where(F.col(BATCH_COLUMN) > F.lit(last)).unionByName(snap.select(*updates.columns))
+
+
 def _start(counts: DataFrame, out_path: str, checkpoint_path: str, processing_time: str | None) -> StreamingQuery:
     writer = (
         counts.writeStream.outputMode("update")

@@ -78,3 +78,21 @@ def test_hourly_counts_update_late_windows(spark, scratch):
     C.start_hourly_type_counts(spark, landing, out, ckpt).awaitTermination()
     got = {(str(r.window_start), r.event_type): r.events for r in C.read_hourly_type_counts(spark, out).collect()}
     assert got == {("2026-03-05 10:00:00", "view"): 15, ("2026-03-01 10:00:00", "view"): 5}
+
+
+def test_snapshot_reads_only_newer_batches(spark, scratch):
+    raw = read_table(spark, sf_dir("sf0.001"), "raw_events")
+    first, second = raw.randomSplit([0.5, 0.5], seed=11)
+    src, out, ckpt = f"{scratch}/raw", f"{scratch}/out", f"{scratch}/ckpt"
+    first.repartition(2).write.parquet(src)
+    C.start_summary_counts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    keys = ["summary", "key"]
+    C.snapshot_running_counts(spark, out, keys, f"{scratch}/snap1")
+    second.repartition(2).write.mode("append").parquet(src)
+    C.start_summary_counts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = C.read_running_counts(spark, out, keys, snapshot_path=f"{scratch}/snap1").select(*keys, "events")
+    want = stacked_summaries(clean_events(raw))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    C.snapshot_running_counts(spark, out, keys, f"{scratch}/snap2", previous_snapshot=f"{scratch}/snap1")
+    again = C.read_running_counts(spark, out, keys, snapshot_path=f"{scratch}/snap2").select(*keys, "events")
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
