@@ -106,23 +106,42 @@ def _probe_fn(bounds: np.ndarray, probe: int):
 
 
 def _score_fn(k: int):
+    empty = pd.DataFrame(
+        {
+            "user_id": pd.Series([], dtype="int32"),
+            "product_id": pd.Series([], dtype="int32"),
+            "rating": pd.Series([], dtype="float32"),
+        }
+    )
+
     def score(users: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        # One call scores every cluster of a block: each cluster's users
+        # against that cluster's products, keeping the k best per user.
         if users.empty or products.empty:
-            return pd.DataFrame({"user_id": [], "product_id": [], "rating": []})
-        u = np.stack(users["features"].to_numpy()).astype(np.float64)
-        p = np.stack(products["features"].to_numpy()).astype(np.float64)
-        s = u @ p.T
-        kk = min(k, len(p))
-        top = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-        rows = np.repeat(np.arange(len(u)), kk)
-        cols = top.ravel()
-        return pd.DataFrame(
-            {
-                "user_id": users["user_id"].to_numpy()[rows],
-                "product_id": products["product_id"].to_numpy()[cols],
-                "rating": s[rows, cols].astype(np.float32),
-            }
-        )
+            return empty
+        by_cluster = {c: g for c, g in products.groupby("cluster")}
+        parts = []
+        for c, ug in users.groupby("cluster"):
+            pg = by_cluster.get(c)
+            if pg is None:
+                continue
+            u = np.stack(ug["features"].to_numpy()).astype(np.float64)
+            p = np.stack(pg["features"].to_numpy()).astype(np.float64)
+            s = u @ p.T
+            kk = min(k, len(p))
+            top = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
+            rows = np.repeat(np.arange(len(u)), kk)
+            cols = top.ravel()
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "user_id": ug["user_id"].to_numpy()[rows],
+                        "product_id": pg["product_id"].to_numpy()[cols],
+                        "rating": s[rows, cols].astype(np.float32),
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True) if parts else empty
 
     return score
 
@@ -133,10 +152,13 @@ def approx_recommend_top_k(
     depth: int = 2,
     probe_fraction: float = 0.05,
     block_users: int = 2048,
+    cluster_blocks: int = 64,
 ) -> DataFrame:
     """Top-``k`` lists (user_id, recommendations) scoring only probed clusters.
 
-    ``probe_fraction`` of the non-empty clusters are probed per user.  On a
+    ``probe_fraction`` of the non-empty clusters are probed per user.
+    Clusters are scored ``cluster_blocks`` at a time per group so that the
+    per-group cost of moving data to Python is paid once per block.  On a
     6,000-product catalogue (rank 32, depth 2, about 540 clusters) this
     certified 96% of users while scoring about 6% of the products for them.
     """
@@ -155,20 +177,24 @@ def approx_recommend_top_k(
         _probe_fn(bounds, probe), "user_id int, cluster int, next_bound double, features array<float>"
     ).checkpoint(eager=True)
 
-    # Salt popular clusters: at most block_users users per scoring group.
-    per_cluster = probes.groupBy("cluster").agg(
+    # Group clusters into blocks and salt popular blocks: at most block_users
+    # probe rows per scoring group.
+    block = F.pmod(F.col("cluster"), F.lit(cluster_blocks)).alias("block")
+    per_block = probes.groupBy(block).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_users)).cast("int").alias("buckets")
     )
-    salted_users = probes.join(F.broadcast(per_cluster), "cluster").withColumn(
+    salted_users = probes.withColumn("block", block).join(F.broadcast(per_block), "block").withColumn(
         "bucket", F.pmod(F.xxhash64("user_id"), F.col("buckets")).cast("int")
     )
-    salted_products = clustered.join(F.broadcast(per_cluster), "cluster").withColumn(
+    salted_products = clustered.withColumn("block", block).join(F.broadcast(per_block), "block").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
     )
     candidates = (
-        salted_users.select("cluster", "bucket", "user_id", "features")
-        .groupBy("cluster", "bucket")
-        .cogroup(salted_products.select("cluster", "bucket", "product_id", "features").groupBy("cluster", "bucket"))
+        salted_users.select("block", "bucket", "cluster", "user_id", "features")
+        .groupBy("block", "bucket")
+        .cogroup(
+            salted_products.select("block", "bucket", "cluster", "product_id", "features").groupBy("block", "bucket")
+        )
         .applyInPandas(_score_fn(k), "user_id int, product_id int, rating float")
     )
 
@@ -180,8 +206,12 @@ def approx_recommend_top_k(
     bound = F.col("next_bound")
     all_probed = bound == F.lit(float("-inf"))
     beats_bound = (F.size("top") == F.lit(k)) & (kth >= bound + F.abs(bound) * CERTIFICATE_SLACK)
-    judged = best.join(next_bound, "user_id", "right").withColumn(
-        "exact", F.col("top").isNotNull() & F.coalesce(all_probed | beats_bound, F.lit(False))
+    # Both the certified lists and the exact fallback read the judged lists;
+    # checkpointing them (one row per user) scores the candidates only once.
+    judged = (
+        best.join(next_bound, "user_id", "right")
+        .withColumn("exact", F.col("top").isNotNull() & F.coalesce(all_probed | beats_bound, F.lit(False)))
+        .checkpoint(eager=True)
     )
     pruned = judged.where("exact").select(
         "user_id",
