@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Arrow types of the parsed columns; they match STORED_LIST in shopstream.schemas.
+from shopstream.schemas import STORED_LIST
+
+# Arrow type of the parsed items; the same shape as STORED_LIST.
 _ITEMS = pa.list_(pa.struct([("product_id", pa.int64()), ("rating", pa.float64())]))
-PARSED_COLUMNS = "accepted boolean, user_id string, recommendations array<struct<product_id:bigint,rating:double>>"
+PARSED_COLUMNS = f"accepted boolean, user_id string, recommendations {STORED_LIST.simpleString()}"
 
 _INT64 = (-(2**63), 2**63 - 1)
 

@@ -53,6 +53,3 @@ MODEL_ITEM = T.StructType(
     [T.StructField("product_id", T.IntegerType(), True), T.StructField("rating", T.FloatType(), True)]
 )
 MODEL_LIST = T.ArrayType(MODEL_ITEM, True)
-
-# Columns of the three event-count summaries, keyed by their group column.
-SUMMARY_KEYS = ["cat_l1", "brand", "event_type"]
