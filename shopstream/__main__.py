@@ -1,7 +1,7 @@
 """Command-line entry points.
 
     python -m shopstream [--checkpoint-dir C] ingest --source S [--fallback F] --table T --summaries O
-    python -m shopstream als --source S [--fallback F] --recs R
+    python -m shopstream als (--source S [--fallback F] | --table T) --recs R
     python -m shopstream report --summaries O
     python -m shopstream redeliver --delivery D --table T
     python -m shopstream landing --landing L --table T
@@ -38,7 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--summaries", required=True)
 
     als = sub.add_parser("als", help="train implicit ALS, report hold-out RMSE, write top-k lists")
-    als.add_argument("--source", required=True)
+    source = als.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="raw CSV export to clean and train from")
+    source.add_argument("--table", help="clean event table written by ingest, read column-pruned")
     als.add_argument("--fallback")
     als.add_argument("--recs", required=True)
     als.add_argument("--k", type=int, default=10)
@@ -70,7 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.ingest_clean_job(spark, args.source, args.fallback, args.table, args.summaries)
         print("ingest completed")
     elif args.command == "als":
-        report = jobs.train_recommend_job(spark, args.source, args.fallback, args.recs, k=args.k)
+        if args.table:
+            report = jobs.train_recommend_from_table(spark, args.table, args.recs, k=args.k)
+        else:
+            report = jobs.train_recommend_job(spark, args.source, args.fallback, args.recs, k=args.k)
         rmse = "n/a" if report.rmse is None else f"{report.rmse:.4f}"
         print(f"RMSE: {rmse} over {report.scored_pairs} held-out pairs; recommendations in {args.recs}")
     elif args.command == "report":

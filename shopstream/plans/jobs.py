@@ -108,9 +108,21 @@ def train_recommend_job(
     return train_and_recommend(spark, read_raw_export(spark, source, fallback), recs_path, **kwargs)
 
 
-def train_and_recommend(
+def train_recommend_from_table(spark: SparkSession, table_path: str, recs_path: str, **kwargs) -> TrainReport:
+    """Train from the clean event table the ingest wrote, reading only the two id columns."""
+    use_utc(spark)
+    return fit_and_recommend(spark, read_clean_events(spark, table_path), recs_path, **kwargs)
+
+
+def train_and_recommend(spark: SparkSession, raw: DataFrame, recs_path: str, **kwargs) -> TrainReport:
+    """Clean a raw export, then :func:`fit_and_recommend`."""
+    use_utc(spark)
+    return fit_and_recommend(spark, clean_events(raw), recs_path, **kwargs)
+
+
+def fit_and_recommend(
     spark: SparkSession,
-    raw: DataFrame,
+    clean: DataFrame,
     recs_path: str,
     settings: M.AlsSettings = M.AlsSettings(),
     k: int = 10,
@@ -123,8 +135,7 @@ def train_and_recommend(
     the export, and a lost executor does not send the job back to the raw
     text.
     """
-    use_utc(spark)
-    ratings = RT.training_ratings(clean_events(raw))
+    ratings = RT.training_ratings(clean)
     split = RT.train_test_split(ratings, test_fraction, settings.seed).checkpoint(eager=True)
     train = split.where(~F.col("is_test")).drop("is_test")
     model = M.fit_als(train, settings)
