@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.plans import landing as L
 from shopstream.schemas import RAW_FIELDS
@@ -57,3 +58,31 @@ def test_csv_event_scan_odd_rows(spark):
     assert got[2][2] == "x,y" and got[2][3] == 'he said "hi"' and got[2][4] is None and got[2][5] == "  pad  "
     assert got[3][2:] == (None,) * 7
     assert 4 not in got
+
+
+def test_csv_lines_round_trip_random_fields(spark):
+    import io
+    import random
+
+    from shopstream.sources.csv_events import field_count, parse_event_lines
+
+    rng = random.Random(5)
+    alphabet = 'ab ,"\tü.'
+    rows, expected, counts = [("f.csv", 1, ",".join(RAW_FIELDS))], {}, {}
+    for n in range(2, 1500):
+        width = rng.choice([1, 5, 9, 9, 9, 11])
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(5))) for _ in range(width)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if line == "":
+            continue
+        rows.append(("f.csv", n, line))
+        padded = (fields + [""] * 9)[:9]
+        expected[n] = tuple(f if f != "" else None for f in padded)
+        counts[n] = width
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.line_no: tuple(r[c] for c in RAW_FIELDS) for r in parse_event_lines(df).collect()}
+    assert got == expected
+    n_fields = {r.line_no: r.n for r in df.where("line_no > 1").select("line_no", field_count(F.col("line")).alias("n")).collect()}
+    assert n_fields == counts

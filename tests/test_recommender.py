@@ -166,3 +166,26 @@ def test_objective_is_stable_across_seeds_and_falls_with_rounds(spark):
     longer = implicit_objective(M.fit_als(train, M.AlsSettings(max_iter=12)), rows)
     assert abs(base - other) <= 0.05 * base
     assert longer < base
+
+
+def test_user_subset_equals_full_top_k_for_those_users(spark, planted_fit):
+    _, model = planted_fit
+    full = {r.user_id: [(i.product_id, i.rating) for i in r.recommendations] for r in M.recommend_top_k(model, 10).collect()}
+    # Made-up page picks: two known users, a repeat and an unknown id.
+    picks = spark.createDataFrame([(3,), (41,), (3,), (999,)], "user_id int")
+    sub = {r.user_id: [(i.product_id, i.rating) for i in r.recommendations]
+           for r in M.recommend_for_users(model, picks.distinct(), 10).collect()}
+    assert set(sub) == {3, 41}
+    for u in sub:
+        assert [p for p, _ in sub[u]] == [p for p, _ in full[u]] or np.allclose(
+            [s for _, s in sub[u]], [s for _, s in full[u]], rtol=1e-5
+        )
+
+
+def test_picked_users_reads_only_digit_picks(spark):
+    # Made-up page lookups with dirt in the picked ids.
+    lookups = spark.createDataFrame(
+        [(1, "510000123", None), (2, " 7", None), (3, "007", "x"), (4, None, "5"), (5, "99999999999", None), (6, "510000123", "")],
+        "lookup_id long, selected_user string, typed_user string",
+    )
+    assert sorted(r.user_id for r in P.picked_users(lookups).collect()) == [7, 510000123]
