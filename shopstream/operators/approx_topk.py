@@ -157,8 +157,9 @@ def approx_recommend_top_k(
     """Top-``k`` lists (user_id, recommendations) scoring only probed clusters.
 
     ``probe_fraction`` of the non-empty clusters are probed per user.
-    Clusters are scored ``cluster_blocks`` at a time per group so that the
-    per-group cost of moving data to Python is paid once per block.  On a
+    Clusters are gathered into ``cluster_blocks`` blocks (by cluster id) and
+    each block is scored in one group call, so the per-group cost of moving
+    data to Python is paid per block rather than per cluster.  On a
     6,000-product catalogue (rank 32, depth 2, about 540 clusters) this
     certified 96% of users while scoring about 6% of the products for them.
     """
