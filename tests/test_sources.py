@@ -1,5 +1,7 @@
 """Sources and sinks: round trips, missing locations, partitions and line numbers."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -104,7 +106,10 @@ def test_partitioned_sink_replaces_and_prunes(spark, scratch):
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
     assert os.path.isdir(_local(f"{scratch}/t/date=__HIVE_DEFAULT_PARTITION__"))
     week = read_clean_events(spark, f"{scratch}/t", "2026-04-01", "2026-04-07")
-    plan = week._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        week.explain()
+    plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert week.where(F.col("date").isNull()).count() == 0
 
