@@ -30,6 +30,22 @@ from shopstream.streaming.ingest import landing_stream
 
 BATCH_COLUMN = "batch"
 
+# State store that keeps large keyed state on executor disk (snapshotted to the
+# checkpoint) instead of in executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names another provider.
+
+    Per-pair running counts hold one state row per (user, product) ever
+    seen, far more than fits in executor memory at scale.  A query that
+    restarts from an existing checkpoint keeps the provider it started with.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
 
 def raw_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of nine-string raw rows under ``path``, as a stream."""
@@ -136,6 +152,7 @@ def start_interaction_counts(
     processing_time: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     use_utc(spark)
+    use_disk_state(spark)
     raw = raw_parquet_stream(spark, raw_path, max_files_per_trigger)
     return _start(interaction_count_stream(raw), out_path, checkpoint_path, processing_time)
 
