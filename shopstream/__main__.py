@@ -6,6 +6,7 @@
     python -m shopstream redeliver --delivery D --table T
     python -m shopstream landing --landing L --table T
     python -m shopstream load-recs --recs R [--quarantine Q]
+    python -m shopstream lookup --recs R --lookups L [--out O]
 
 Run them with ``python -m shopstream`` against a configured Spark
 installation, or submit ``shopstream/__main__.py`` with ``spark-submit``;
@@ -59,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load-recs", help="load stored recommendation files, quarantining damaged lines")
     load.add_argument("--recs", required=True)
     load.add_argument("--quarantine")
+
+    lookup = sub.add_parser("lookup", help="labelled top-ten stored items for each recommendation-page lookup")
+    lookup.add_argument("--recs", required=True, help="folder of stored recommendation files")
+    lookup.add_argument("--lookups", required=True, help="Parquet table (lookup_id, selected_user, typed_user)")
+    lookup.add_argument("--out", help="write the report as Parquet here instead of printing it")
     return p
 
 
@@ -89,6 +95,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load-recs":
         users = jobs.load_stored_recommendations(spark, args.recs, args.quarantine).count()
         print(f"{users} users with a current list")
+    elif args.command == "lookup":
+        report = jobs.lookup_report(spark, args.recs, spark.read.parquet(args.lookups))
+        if args.out:
+            report.write.mode("overwrite").parquet(args.out)
+            print(f"lookup report written to {args.out}")
+        else:
+            report.orderBy("lookup_id", "rank").show(truncate=False)
     return 0
 
 

@@ -186,3 +186,14 @@ def load_stored_recommendations(
     if quarantine_path is not None:
         R.quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
     return R.last_recs_per_user(parsed)
+
+
+def lookup_report(spark: SparkSession, recs_path: str, lookups: DataFrame, k: int = 10) -> DataFrame:
+    """Each recommendation-page lookup resolved against the stored files.
+
+    One row per item among the first ``k`` of the requested user's current
+    list, labelled for display; lookups that match no stored user give no
+    rows.
+    """
+    lists = R.last_recs_per_user(R.parse_stored_lines(read_rec_files(spark, recs_path)))
+    return R.user_recommendation_report(lists, lookups, k)
