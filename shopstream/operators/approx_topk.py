@@ -207,18 +207,18 @@ def approx_recommend_top_k(
     bound = F.col("next_bound")
     all_probed = bound == F.lit(float("-inf"))
     beats_bound = (F.size("top") == F.lit(k)) & (kth >= bound + F.abs(bound) * CERTIFICATE_SLACK)
-    # Both the certified lists and the exact fallback read the judged lists;
+    # Both the certified lists and the exact fallback read the checked lists;
     # checkpointing them (one row per user) scores the candidates only once.
-    judged = (
+    checked = (
         best.join(next_bound, "user_id", "right")
         .withColumn("exact", F.col("top").isNotNull() & F.coalesce(all_probed | beats_bound, F.lit(False)))
         .checkpoint(eager=True)
     )
-    pruned = judged.where("exact").select(
+    pruned = checked.where("exact").select(
         "user_id",
         F.transform("top", lambda x: F.struct(x["product_id"].alias("product_id"), x["rating"].alias("rating"))).alias(
             "recommendations"
         ),
     )
-    rest = judged.where(~F.col("exact")).select("user_id")
+    rest = checked.where(~F.col("exact")).select("user_id")
     return pruned.unionByName(recommend_for_users(model, rest, k))

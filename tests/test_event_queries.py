@@ -4,7 +4,7 @@ import pytest
 
 from shopstream.plans import events as E
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (E.clean_events, E.CLEAN_EVENTS_SQL),

@@ -9,7 +9,7 @@ from shopstream.plans import landing as L
 from shopstream.schemas import RAW_FIELDS
 from shopstream.sources.tables import read_table
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

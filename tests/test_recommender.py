@@ -11,7 +11,7 @@ from shopstream.operators import ratings as RT
 from shopstream.operators import recommender as M
 from shopstream.plans import recommend as P
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

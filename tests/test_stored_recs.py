@@ -5,7 +5,7 @@ import pytest
 from shopstream.functions.recs import parse_line
 from shopstream.plans import stored_recs as P
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.json_recs_scan, P.JSON_RECS_SCAN_SQL),
