@@ -18,6 +18,7 @@ from shopstream.sources.tables import read_table
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export of a data folder, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, data_dir, "raw_events")
 
@@ -73,6 +74,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blank_brand_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw brand beside its cleaned value (blank or all-space text becomes NULL)."""
     return raw_events(spark, data_dir).select(
         F.col("brand").alias("brand_raw"), C.blank_brand_to_null("brand").alias("brand")
     )
@@ -84,6 +86,7 @@ SELECT brand AS brand_raw, CASE WHEN trim(brand, ' ') <> '' THEN brand END AS br
 
 
 def strip_utc_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw event time beside the text without one trailing ' UTC'."""
     return raw_events(spark, data_dir).select("event_time", C.strip_utc_suffix("event_time").alias("stripped"))
 
 
@@ -93,6 +96,7 @@ SELECT event_time, regexp_replace(event_time, ' UTC$', '') AS stripped FROM raw_
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw event time beside its UTC timestamp, NULL when malformed."""
     return raw_events(spark, data_dir).select("event_time", C.parse_event_time("event_time").alias("event_ts"))
 
 
@@ -102,6 +106,7 @@ SELECT raw_event_time AS event_time, event_ts FROM ({RAW_AND_CLEAN_EVENTS_SQL})
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw price beside its value as a double, NULL when not a number."""
     return raw_events(spark, data_dir).select("price", C.parse_price("price").alias("price_value"))
 
 
@@ -111,6 +116,7 @@ SELECT raw_price AS price, price AS price_value FROM ({RAW_AND_CLEAN_EVENTS_SQL}
 
 
 def parse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product and user id texts beside their 64-bit integer values."""
     return raw_events(spark, data_dir).select(
         F.col("product_id").alias("product_id_text"),
         F.col("user_id").alias("user_id_text"),
@@ -126,6 +132,7 @@ FROM ({RAW_AND_CLEAN_EVENTS_SQL})
 
 
 def canonical_category_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw category id beside its plain-digit form."""
     return raw_events(spark, data_dir).select(
         "category_id", C.canonical_category_id("category_id").alias("category_id_long")
     )
@@ -137,6 +144,7 @@ SELECT category_id, CAST(try_cast(category_id AS DECIMAL(38,0)) AS VARCHAR) AS c
 
 
 def event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed event time beside its UTC calendar date."""
     ts = C.parse_event_time("event_time")
     return raw_events(spark, data_dir).select(ts.alias("event_ts"), C.event_date(ts).alias("date"))
 
@@ -145,6 +153,7 @@ EVENT_DATE_SQL = f"SELECT event_ts, date FROM ({CLEAN_EVENTS_SQL})"
 
 
 def event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed event time beside its UTC hour of day."""
     ts = C.parse_event_time("event_time")
     return raw_events(spark, data_dir).select(ts.alias("event_ts"), C.event_hour(ts).alias("hour"))
 
@@ -153,6 +162,7 @@ EVENT_HOUR_SQL = f"SELECT event_ts, hour FROM ({CLEAN_EVENTS_SQL})"
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category path beside its first three levels."""
     return raw_events(spark, data_dir).select("category_code", *C.category_levels("category_code"))
 
 
@@ -207,6 +217,7 @@ EVENTS_BY_TYPE_SQL = f"SELECT event_type, count(*) AS events FROM ({CLEAN_EVENTS
 
 
 def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's count and fraction of all events."""
     return S.event_type_share(events_by_type(spark, data_dir))
 
 
@@ -216,6 +227,7 @@ SELECT event_type, events, events / sum(events) OVER () AS share FROM ({EVENTS_B
 
 
 def sort_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and brands ranked by events, from one scan and one aggregation."""
     stacked = S.stacked_summaries(clean_raw_events(spark, data_dir), ("cat_l1", "brand"))
     return S.rank_summaries(stacked)
 
@@ -234,6 +246,7 @@ FROM s
 
 
 def top_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten categories and brands by events."""
     stacked = S.stacked_summaries(clean_raw_events(spark, data_dir), ("cat_l1", "brand"))
     return S.top_of_summaries(stacked, ("cat_l1", "brand"), 10)
 
@@ -242,6 +255,7 @@ TOP_SUMMARY_ROWS_SQL = f"SELECT * FROM ({SORT_BY_EVENTS_SQL}) WHERE rank <= 10"
 
 
 def event_type_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten event types in a stable order, with their counts."""
     return S.event_type_preview(events_by_type(spark, data_dir))
 
 
@@ -254,6 +268,7 @@ LIMIT 10
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per calendar date and event type."""
     return S.daily_event_counts(clean_raw_events(spark, data_dir))
 
 

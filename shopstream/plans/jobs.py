@@ -32,6 +32,7 @@ SUMMARY_FOLDERS = {"cat_l1": "agg_by_cat", "brand": "agg_by_brand", "event_type"
 
 
 def summary_path(root: str, key: str) -> str:
+    """Folder of one summary under the summaries location."""
     return f"{root.rstrip('/')}/{SUMMARY_FOLDERS[key]}"
 
 

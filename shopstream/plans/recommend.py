@@ -50,6 +50,7 @@ SELECT * FROM ({RATING_PROJECTION_SQL}) WHERE user_id IS NOT NULL AND product_id
 
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete (user, product) pairs counted as double ratings with 32-bit ids."""
     return RT.training_ratings(clean_raw_events(spark, data_dir))
 
 

@@ -14,10 +14,12 @@ from shopstream.sources.tables import read_table
 
 
 def parsed_rec_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank line of the stored .json files, checked and parsed."""
     return R.parse_stored_lines(read_table(spark, data_dir, "rec_lines"))
 
 
 def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current stored list of every user."""
     return R.last_recs_per_user(parsed_rec_lines(spark, data_dir))
 
 
@@ -116,6 +118,7 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item.product_id AS product_id, it
 
 
 def label_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored item with its position, product id as text and display label."""
     return R.label_recs(R.flatten_recs(stored_lists(spark, data_dir)))
 
 
@@ -127,6 +130,7 @@ FROM ({FLATTEN_RECS_SQL})
 
 
 def top_recs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten stored items of every list, as stored."""
     return R.top_recs_per_user(stored_lists(spark, data_dir))
 
 
@@ -134,6 +138,7 @@ TOP_RECS_PER_USER_SQL = f"SELECT * FROM ({FLATTEN_RECS_SQL}) WHERE rank <= 10"
 
 
 def recommendation_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled first-ten view of every stored list."""
     return R.recommendation_view(stored_lists(spark, data_dir))
 
 
@@ -141,6 +146,7 @@ RECOMMENDATION_VIEW_SQL = f"SELECT * FROM ({LABEL_RECS_SQL}) WHERE rank <= 10"
 
 
 def recs_have_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each user's list holds any usable score."""
     return R.recs_have_scores(stored_lists(spark, data_dir))
 
 

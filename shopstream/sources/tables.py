@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of one table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

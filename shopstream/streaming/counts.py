@@ -128,12 +128,14 @@ def start_summary_counts(
     spark: SparkSession, raw_path: str, out_path: str, checkpoint_path: str,
     processing_time: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start running category, brand and type counts over new raw Parquet files."""
     use_utc(spark)
     raw = raw_parquet_stream(spark, raw_path, max_files_per_trigger)
     return _start(summary_count_stream(raw), out_path, checkpoint_path, processing_time)
 
 
 def read_summary_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current running (summary, key, events) totals."""
     return read_running_counts(spark, out_path, ["summary", "key"]).select("summary", "key", "events")
 
 
@@ -151,6 +153,7 @@ def start_interaction_counts(
     spark: SparkSession, raw_path: str, out_path: str, checkpoint_path: str,
     processing_time: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start running per-pair counts over new raw Parquet files."""
     use_utc(spark)
     use_disk_state(spark)
     raw = raw_parquet_stream(spark, raw_path, max_files_per_trigger)
@@ -185,12 +188,14 @@ def start_hourly_type_counts(
     spark: SparkSession, landing_path: str, out_path: str, checkpoint_path: str,
     lateness: str | None = None, processing_time: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start hourly event-type counts over new landed CSV files."""
     use_utc(spark)
     clean = clean_events(landing_stream(spark, landing_path, max_files_per_trigger))
     return _start(hourly_type_count_stream(clean, lateness), out_path, checkpoint_path, processing_time)
 
 
 def read_hourly_type_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current (window_start, event_type, events) totals."""
     return read_running_counts(spark, out_path, ["window_start", "event_type"]).select(
         "window_start", "event_type", "events"
     )
