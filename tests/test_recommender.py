@@ -189,3 +189,59 @@ def test_picked_users_reads_only_digit_picks(spark):
         "lookup_id long, selected_user string, typed_user string",
     )
     assert sorted(r.user_id for r in P.picked_users(lookups).collect()) == [7, 510000123]
+
+
+def _nnls(a, b, x0, iters=150):
+    # min 0.5 x'Ax - b'x subject to x >= 0, by accelerated projected gradient.
+    step = 1.0 / np.linalg.eigvalsh(a)[-1]
+    x = np.maximum(x0, 0)
+    y, t = x.copy(), 1.0
+    for _ in range(iters):
+        nxt = np.maximum(y - step * (a @ y - b), 0)
+        t_next = (1 + math.sqrt(1 + 4 * t * t)) / 2
+        y = nxt + (t - 1) / t_next * (nxt - x)
+        x, t = nxt, t_next
+    return x
+
+
+def numpy_implicit_als(counts, rank=32, alpha=20.0, reg=0.1, rounds=6, seed=0):
+    """Non-negative implicit ALS in NumPy, started like MLlib: unit-norm Gaussian rows, products first."""
+    rng = np.random.default_rng(seed)
+
+    def start(n):
+        v = rng.normal(size=(n, rank))
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+    x, y = start(counts.shape[0]), start(counts.shape[1])
+
+    def half(solve, fixed, r):
+        gram = fixed.T @ fixed
+        for row in range(solve.shape[0]):
+            seen = r[row] > 0
+            f, c = fixed[seen], 1 + alpha * r[row, seen]
+            a = gram + (f.T * (c - 1)) @ f + reg * seen.sum() * np.eye(rank)
+            solve[row] = _nnls(a, (f.T * c).sum(axis=1), solve[row])
+
+    for _ in range(rounds):
+        half(y, x, counts.T)
+        half(x, y, counts)
+    return x, y
+
+
+def test_objective_within_five_percent_of_numpy_reference(spark):
+    split = P.train_test_split(spark, sf_dir("sf0.001"))
+    train = split.where(~F.col("is_test")).drop("is_test")
+    rows = train.collect()
+    users = sorted({r.user_id for r in rows})
+    items = sorted({r.product_id for r in rows})
+    ui, ii = {u: i for i, u in enumerate(users)}, {p: i for i, p in enumerate(items)}
+    counts = np.zeros((len(users), len(items)))
+    for r in rows:
+        counts[ui[r.user_id], ii[r.product_id]] = r.rating
+    x, y = numpy_implicit_als(counts)
+    seen = counts > 0
+    reference = ((1 + 20.0 * counts) * (seen - x @ y.T) ** 2).sum() + 0.1 * (
+        (seen.sum(1) * (x**2).sum(1)).sum() + (seen.sum(0) * (y**2).sum(1)).sum()
+    )
+    ours = implicit_objective(M.fit_als(train), rows)
+    assert abs(ours - reference) <= 0.05 * reference
