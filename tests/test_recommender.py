@@ -245,3 +245,13 @@ def test_objective_within_five_percent_of_numpy_reference(spark):
     )
     ours = implicit_objective(M.fit_als(train), rows)
     assert abs(ours - reference) <= 0.05 * reference
+
+
+def test_rmse_equals_regression_evaluator(spark, planted_fit):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    data, model = planted_fit
+    preds = M.predict(model, data.where("is_test").drop("is_test"))
+    ours = M.rmse(preds).first()
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(preds)
+    assert ours.n == 80 and ours.rmse == pytest.approx(theirs, rel=1e-9)
