@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.recommender import recommend_for_users
+from shopstream.session import cut_lineage
 
 # Relative slack on the certificate so that float rounding never certifies a
 # list whose k-th score ties the bound only up to rounding.
@@ -172,11 +173,11 @@ def approx_recommend_top_k(
     bounds = cluster_bounds(clustered, rank, n_clusters)
     live = int(np.isfinite(bounds[:, 0]).sum())
     probe = max(1, math.ceil(live * probe_fraction))
-    # The probe table feeds several branches; checkpointing it in the shared
-    # checkpoint folder computes it once and cuts the lineage.
+    # The probe table feeds several branches; it is materialised once.
     probes = users.mapInPandas(
         _probe_fn(bounds, probe), "user_id int, cluster int, next_bound double, features array<float>"
-    ).checkpoint(eager=True)
+    )
+    probes = cut_lineage(probes)
 
     # Group clusters into blocks and salt popular blocks: at most block_users
     # probe rows per scoring group.
@@ -208,12 +209,12 @@ def approx_recommend_top_k(
     all_probed = bound == F.lit(float("-inf"))
     beats_bound = (F.size("top") == F.lit(k)) & (kth >= bound + F.abs(bound) * CERTIFICATE_SLACK)
     # Both the certified lists and the exact fallback read the checked lists;
-    # checkpointing them (one row per user) scores the candidates only once.
+    # materialising them (one row per user) scores the candidates only once.
     checked = (
         best.join(next_bound, "user_id", "right")
         .withColumn("exact", F.col("top").isNotNull() & F.coalesce(all_probed | beats_bound, F.lit(False)))
-        .checkpoint(eager=True)
     )
+    checked = cut_lineage(checked)
     pruned = checked.where("exact").select(
         "user_id",
         F.transform("top", lambda x: F.struct(x["product_id"].alias("product_id"), x["rating"].alias("rating"))).alias(

@@ -19,7 +19,7 @@ from shopstream.operators import recommender as M
 from shopstream.operators import stored_recs as R
 from shopstream.operators import summaries as S
 from shopstream.schemas import MODEL_LIST
-from shopstream.session import use_utc
+from shopstream.session import cut_lineage, use_utc
 from shopstream.sources.csv_events import read_event_csv, read_with_fallback
 from shopstream.sources.event_table import read_clean_events, replace_dates, write_clean_events
 from shopstream.sources.recs_files import read_rec_files, write_recs_json
@@ -137,7 +137,7 @@ def fit_and_recommend(
     text.
     """
     ratings = RT.training_ratings(clean)
-    split = RT.train_test_split(ratings, test_fraction, settings.seed).checkpoint(eager=True)
+    split = cut_lineage(RT.train_test_split(ratings, test_fraction, settings.seed))
     train = split.where(~F.col("is_test")).drop("is_test")
     model = M.fit_als(train, settings)
     row = M.rmse(M.predict(model, split.where(F.col("is_test")))).first()
