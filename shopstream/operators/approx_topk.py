@@ -155,20 +155,46 @@ def approx_recommend_top_k(
     block_users: int = 2048,
     cluster_blocks: int = 64,
 ) -> DataFrame:
-    """Top-``k`` lists (user_id, recommendations) scoring only probed clusters.
+    """Top-``k`` lists (user_id, recommendations) of a fitted model, scoring only probed clusters.
 
+    Users without a certificate are scored by MLlib's blocked exact top-k.
+    On a 6,000-product catalogue (rank 32, depth 2, about 540 clusters) the
+    defaults certified 96% of users while scoring about 6% of the products
+    for them.
+    """
+    users = model.userFactors.select(F.col("id").alias("user_id"), "features")
+    items = model.itemFactors.select(F.col("id").alias("product_id"), "features")
+    return pruned_top_k(
+        users, items, model.rank, k, depth, probe_fraction, block_users, cluster_blocks,
+        exact=lambda rest: recommend_for_users(model, rest, k),
+    )
+
+
+def pruned_top_k(
+    users: DataFrame,
+    items: DataFrame,
+    rank: int,
+    k: int = 10,
+    depth: int = 2,
+    probe_fraction: float = 0.05,
+    block_users: int = 2048,
+    cluster_blocks: int = 64,
+    exact=None,
+    stats: dict | None = None,
+) -> DataFrame:
+    """Top-``k`` lists from non-negative factor tables, scoring only probed clusters.
+
+    ``users`` is (user_id, features) and ``items`` is (product_id, features).
     ``probe_fraction`` of the non-empty clusters are probed per user.
     Clusters are gathered into ``cluster_blocks`` blocks (by cluster id) and
     each block is scored in one group call, so the per-group cost of moving
-    data to Python is paid per block rather than per cluster.  On a
-    6,000-product catalogue (rank 32, depth 2, about 540 clusters) this
-    certified 96% of users while scoring about 6% of the products for them.
+    data to Python is paid per block rather than per cluster.  ``exact``
+    scores the users left without a certificate (a DataFrame of user_id);
+    by default they are scored by this same block scorer with every cluster
+    probed, which is exact.  ``stats``, when given, receives the number of
+    users, certified users, clusters and probes per user.
     """
-    rank = model.rank
     n_clusters = rank**depth
-    users = model.userFactors.select(F.col("id").alias("user_id"), "features")
-    items = model.itemFactors.select(F.col("id").alias("product_id"), "features")
-
     clustered = cluster_products(items, rank, depth)
     bounds = cluster_bounds(clustered, rank, n_clusters)
     live = int(np.isfinite(bounds[:, 0]).sum())
@@ -222,4 +248,15 @@ def approx_recommend_top_k(
         ),
     )
     rest = checked.where(~F.col("exact")).select("user_id")
-    return pruned.unionByName(recommend_for_users(model, rest, k))
+    if stats is not None:
+        counts = checked.agg(F.count(F.lit(1)).alias("users"), F.count_if("exact").alias("certified")).first()
+        stats.update(users=counts["users"], certified=counts["certified"], clusters=live, probes=probe)
+    if probe >= live:
+        # Every cluster was probed, so every list is already exact.
+        return pruned
+    if exact is None:
+        remaining = users.join(rest, "user_id", "left_semi")
+        fallback = pruned_top_k(remaining, items, rank, k, depth, 1.0, block_users, cluster_blocks)
+    else:
+        fallback = exact(rest)
+    return pruned.unionByName(fallback)

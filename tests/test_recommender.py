@@ -255,3 +255,25 @@ def test_rmse_equals_regression_evaluator(spark, planted_fit):
     ours = M.rmse(preds).first()
     theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(preds)
     assert ours.n == 80 and ours.rmse == pytest.approx(theirs, rel=1e-9)
+
+
+def test_pruned_top_k_is_exact_on_a_larger_catalogue(spark):
+    # Made-up non-negative factors: 8,000 products that lean on a few of 16 dimensions.
+    rng = np.random.default_rng(3)
+    rank, n_items, n_users = 16, 8000, 600
+    items = rng.gamma(0.3, 1.0, size=(n_items, rank)) * (rng.random((n_items, rank)) < 0.3)
+    users = rng.gamma(0.5, 1.0, size=(n_users, rank))
+    item_df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(items)],
+                                    "product_id int, features array<float>")
+    user_df = spark.createDataFrame([(u, [float(v) for v in row]) for u, row in enumerate(users)],
+                                    "user_id int, features array<float>")
+    stats = {}
+    got = A.pruned_top_k(user_df, item_df, rank, k=10, stats=stats).collect()
+    items32 = items.astype(np.float32).astype(np.float64)
+    users32 = users.astype(np.float32).astype(np.float64)
+    scores = users32 @ items32.T
+    assert len(got) == n_users
+    for r in got:
+        want = np.sort(scores[r.user_id])[::-1][:10]
+        assert np.allclose([i.rating for i in r.recommendations], want, rtol=1e-5)
+    assert stats["users"] == n_users and stats["certified"] > 0
