@@ -22,6 +22,26 @@ def csv_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_event_lines(read_table(spark, data_dir, "event_csv_lines"))
 
 
+# Landed data lines split into the nine raw fields (DuckDB dialect): a field is
+# a double-quoted section (doubled quotes inside) or text up to the next comma.
+CSV_EVENT_SCAN_SQL = r"""
+WITH data AS (
+  SELECT file_name, line_no, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS raw_fields
+  FROM event_csv_lines WHERE line_no <> 1 AND line <> ''
+), fields AS (
+  SELECT file_name, line_no, list_transform(raw_fields, lambda x: CASE
+      WHEN x = '' THEN NULL
+      WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN nullif(replace(x[2:-2], '""', '"'), '')
+      ELSE x END) AS f
+  FROM data
+)
+SELECT file_name, line_no,
+  f[1] AS event_time, f[2] AS event_type, f[3] AS product_id, f[4] AS category_id, f[5] AS category_code,
+  f[6] AS brand, f[7] AS price, f[8] AS user_id, f[9] AS user_session
+FROM fields
+"""
+
+
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: line counts by kind and the span of clean event dates.
 

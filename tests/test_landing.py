@@ -15,8 +15,12 @@ from tests.sql_check import assert_same
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "query,sql",
-    [(L.landing_file_report, L.LANDING_FILE_REPORT_SQL), (L.redelivery_date_report, L.REDELIVERY_DATE_REPORT_SQL)],
-    ids=["landing_file_report", "redelivery_date_report"],
+    [
+        (L.landing_file_report, L.LANDING_FILE_REPORT_SQL),
+        (L.redelivery_date_report, L.REDELIVERY_DATE_REPORT_SQL),
+        (L.csv_event_scan, L.CSV_EVENT_SCAN_SQL),
+    ],
+    ids=["landing_file_report", "redelivery_date_report", "csv_event_scan"],
 )
 def test_matches_sql(spark, sf, query, sql):
     assert_same(query(spark, sf_dir(sf)), sql, sf_dir(sf))
