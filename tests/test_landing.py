@@ -70,6 +70,7 @@ def test_csv_lines_round_trip_random_fields(spark):
 
     from shopstream.sources.csv_events import field_count, parse_event_lines
 
+    # Made-up fields drawn from an alphabet with commas, quotes, tabs and spaces.
     rng = random.Random(5)
     alphabet = 'ab ,"\tü.'
     rows, expected, counts = [("f.csv", 1, ",".join(RAW_FIELDS))], {}, {}

@@ -18,6 +18,7 @@ from shopstream.sources.summaries_io import read_summary_csv, write_summary_csv
 from shopstream.sources.tables import read_table
 from tests.conftest import sf_dir
 
+# Made-up summary keys with the dirt exported brands carry.
 ODD_KEYS = [None, "", "  pad  ", "a,b", 'q"uote', "tab\there", "ünïcödé", "UPPER", "x" * 144]
 
 
