@@ -8,6 +8,8 @@ hold at once.  Documents are then drawn with their cell's probability.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,25 +25,28 @@ TEMPER = 0.8
 KEEP = 0.8
 #: Cells that are sent to all tasks at most; with more, documents are shuffled to their cells.
 BROADCAST_CELLS = 100_000
-#: The first pattern that a text contains names its topic.
+#: A text belongs to the first topic of which it holds a marker, as written here.
 TOPICS = {
-    "legal": r"(?i)licen[cs]e|copyright|warrant(?:y|ies)",
-    "code": r"[{};]\n|\b(?:def|return|import|function) ",
-    "web": r"https?://|www\.|\w@\w",
+    "legal": ("icense", "icence", "opyright", "arranty"),
+    "code": (";\n", "{\n", "import ", "return "),
+    "web": ("http://", "https://", "www."),
 }
 OTHER_TOPIC = "general"
 
 
-def topic(text: Column, patterns: dict[str, str] | None = None) -> Column:
-    """Name the topic of a text by the patterns it contains."""
-    named = F.coalesce(*(F.when(text.rlike(p), F.lit(name)) for name, p in (patterns or TOPICS).items()))
-    return F.coalesce(named, F.lit(OTHER_TOPIC))
+def topic(text: Column, topics: dict[str, tuple[str, ...]] | None = None) -> Column:
+    """Name the topic of a text by the markers it contains."""
+    held = {
+        name: reduce(Column.__or__, (F.contains(text, F.lit(marker)) for marker in markers))
+        for name, markers in (topics or TOPICS).items()
+    }
+    return F.coalesce(*(F.when(found, F.lit(name)) for name, found in held.items()), F.lit(OTHER_TOPIC))
 
 
-def with_cells(docs: DataFrame, patterns: dict[str, str] | None = None) -> DataFrame:
+def with_cells(docs: DataFrame, topics: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Add ``topic`` and ``tokens`` (words between white space) of whole texts."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    return docs.withColumns({"topic": topic(F.col("text"), patterns), "tokens": words})
+    return docs.withColumns({"topic": topic(F.col("text"), topics), "tokens": words})
 
 
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, turns: int = TURNS) -> DataFrame:
@@ -72,7 +77,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, t
 
 def mix(
     docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP, seed: int = 0,
-    patterns: dict[str, str] | None = None,
+    topics: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Decide for each document whether it is drawn, so that the tokens meet the target shares.
 
@@ -83,7 +88,7 @@ def mix(
     documents have weight 1.  The draw depends on doc_id, text and seed alone.
     Empty texts have no tokens and follow their cell.
     """
-    rows = with_cells(docs.drop("topic", "tokens", "probability", "drawn", "weight"), patterns)
+    rows = with_cells(docs.drop("topic", "tokens", "probability", "drawn", "weight"), topics)
     cells = cut_lineage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     rates = cut_lineage(
         rake(cells, targets).select(
