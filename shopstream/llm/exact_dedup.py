@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.rows import SPACES, survivors
+from shopstream.llm.rows import WIDE_SPACES, survivors
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
 
@@ -20,14 +20,14 @@ CHUNK_MIN, CHUNK_MAX = 1024, 8192
 #: Hashes shared by different chunks that are told apart one by one; with more, every chunk goes by its digest.
 MAX_CLASHES = 1000
 
-#: A chunk ends after a space that follows two characters whose code leaves 4 when divided by 8.
-_MARK = "".join(f"\\x{{{code:x}}}" for code in range(0x21, 0x250) if code % 8 == 4)
+#: A chunk ends after a space that follows two characters under 256 whose code leaves 4 when divided by 8.
+_MARK = "".join(f"\\x{{{code:x}}}" for code in range(0x21, 0x100) if code % 8 == 4)
 _CHUNK = f"(?s).{{{CHUNK_MIN},{CHUNK_MAX - 3}}}?[{_MARK}]{{2}} |.{{1,{CHUNK_MAX}}}"
 
 
 def normalised(text: Column) -> Column:
     """The text with every run of white space as one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WIDE_SPACES, " ")
 
 
 def chunks(text: Column) -> Column:
@@ -85,7 +85,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document the one of equal text that stays, over the whole ``documents`` table."""
-    return duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return duplicate_groups(read_table(spark, sf_dir, "documents")).drop("n_chunks")
 
 
 #: What exact_duplicates returns.

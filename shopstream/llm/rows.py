@@ -9,6 +9,8 @@ from shopstream.session import cut_lineage
 
 #: White space as the corpus operators read it: space, tab, line breaks, vertical tab, form feed.
 SPACES = r"[\x20\x09-\x0D]+"
+#: Runs of white space other than a single space; to make these single spaces is the same, with far fewer matches.
+WIDE_SPACES = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def number_rows(df: DataFrame, *order: str | Column, name: str = "row_number") -> tuple[DataFrame, int]:
