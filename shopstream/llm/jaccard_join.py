@@ -32,6 +32,8 @@ LINK_PERCENT = 80
 FREQUENT_IN_TASK = 3
 #: Frequent shingles that go last in the order, at most (9 bytes each to every task); the order decides speed alone.
 FREQUENT_SHINGLES = 1_000_000
+#: Documents to verify that are named to all tasks at most, so that only their texts are shuffled; with more, all are.
+BROADCAST_IDS = 1_000_000
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,8 +72,14 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(out, order="shingle")
 
 
+def _digest(shingles: np.ndarray) -> str:
+    """128 bits that name a set of shingles."""
+    mixed = mix(shingles ^ np.uint64(len(shingles)))
+    return f"{int(np.bitwise_xor.reduce(mix(shingles))):016x}{int(mixed.sum()):016x}"
+
+
 def shingle_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Each document's shingle count, a 128-bit digest of its whole set, and the first shingles in the common order.
+    """Each document's shingle count and its first shingles in the common order, with digests of these and of all.
 
     Of n shingles, the prefix has as many as a linked document can lack, and
     one more.
@@ -82,30 +90,29 @@ def shingle_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         often = known.value
         for batch in batches:
             ids = batch.column(0)
-            rows, sizes, digests, heads = [], [], [], []
+            rows, sizes, wholes, heads = [], [], [], []
             for row, shingles in _shingle_sets(batch.column(1)):
                 n = len(shingles)
                 head = n - -(-n * LINK_PERCENT // 100) + 1
-                digests.append((np.bitwise_xor.reduce(mix(shingles + np.uint64(n))), np.sum(mix(shingles ^ np.uint64(n)))))
+                wholes.append(_digest(shingles))
                 at = np.minimum(np.searchsorted(often["shingle"], shingles), len(often) - 1) if len(often) else None
                 if at is not None and (hit := often["shingle"][at] == shingles).any():
                     shingles = shingles[np.argsort(np.where(hit, often["digits"][at], 0), kind="stable")]
                 rows.append(row)
                 sizes.append(n)
                 heads.append(shingles[:head])
-            one, two = np.array(digests, dtype=np.uint64).reshape(-1, 2).T
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             flat = np.concatenate([*heads, np.zeros(0, dtype=np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(one.view(np.int64)),
-                    pa.array(two.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                    ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(wholes, pa.string()),
+                    pa.array(map(_digest, heads), pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                names=["doc_id", "n", "digest1", "digest2", "prefix"],
+                names=["doc_id", "n", "whole", "head", "prefix"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        prefix, "doc_id long, n long, digest1 long, digest2 long, prefix array<long>"
+        prefix, "doc_id long, n long, whole string, head string, prefix array<long>"
     )
 
 
@@ -122,7 +129,11 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     keep.append(row)
             yield batch.select(["a", "b"]).take(pa.array(sorted(keep), pa.int64()))
 
+    pairs = cut_lineage(pairs)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if ids.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(ids), "id", "left_semi")
     first, second = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(judge, "a long, b long")
 
@@ -142,16 +153,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have no component; repeated rows each give a row.
     """
     prefixes = cut_lineage(shingle_prefixes(docs, frequent_shingles(docs)))
-    sets = prefixes.groupBy("n", "digest1", "digest2").agg(F.min("doc_id").alias("set_id"))
-    members = prefixes.select("doc_id", "n", "digest1", "digest2").join(sets, ["n", "digest1", "digest2"])
-    members = cut_lineage(members.select("doc_id", "n", "set_id"))
-
-    groups = cut_lineage(prefixes.groupBy("n", "prefix").agg(F.min("doc_id").alias("group_id")))
-    grouped = prefixes.select("doc_id", "n", "prefix").join(groups, ["n", "prefix"])
-    own = members.where("doc_id = set_id").select("doc_id")
-    grouped = cut_lineage(grouped.join(own, "doc_id").select("doc_id", "n", "group_id").distinct())
-
-    shingles = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle"))
+    names = prefixes.select("doc_id", "n", "whole", "head")
+    sets = names.groupBy("n", "whole").agg(F.min("doc_id").alias("set_id"))
+    groups = names.groupBy("n", "head").agg(F.min("doc_id").alias("group_id"))
+    members = cut_lineage(names.join(sets, ["n", "whole"]).join(groups, ["n", "head"]).drop("whole", "head"))
+    grouped = members.where("doc_id = set_id").select("doc_id", "group_id").distinct()
+
+    first = members.where("doc_id = group_id").select("doc_id")
+    shingles = prefixes.join(first, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("group_id"), "n", F.posexplode("prefix").alias("place", "shingle")
+    )
     shared = shingles.groupBy("shingle").agg(F.min_by("group_id", "place").alias("hub"), F.count("*").alias("groups"))
     shared = cut_lineage(shingles.join(shared.where("groups > 1"), "shingle"))
 

@@ -154,7 +154,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     open_parts = judged.where("(mixed or own = 1) and first.doc_id = doc_id and first.start = start")
     part = F.struct("start", "windows", "seed", (F.col("copies") > 1).cast("long").alias("settled"))
     parts = open_parts.groupBy("doc_id").agg(F.collect_list(part).alias("parts"))
-    single = cut_lineage(_single_windows(texts.join(parts, "doc_id", "left"), window))
+    # Not materialised: within one query, texts are shuffled by doc_id once for both joins.
+    single = _single_windows(texts.join(parts, "doc_id", "left"), window)
     again = single.groupBy("seed", "digest").agg((F.count("*") + F.sum("settled")).alias("times")).where("times > 1")
     more = single.where("settled = 0").join(again, ["seed", "digest"]).select("doc_id", "start", (F.col("start") + window).alias("end"))
 
