@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.cleaning import clean_events
 from shopstream.operators.ratings import narrow_id
-from shopstream.operators.summaries import SUMMARY_NAMES
+from shopstream.operators.summaries import stacked_summaries
 from shopstream.schemas import RAW_EVENT_SCHEMA
 from shopstream.session import use_utc
 from shopstream.streaming.ingest import landing_stream
@@ -117,11 +117,7 @@ def _start(counts: DataFrame, out_path: str, checkpoint_path: str, processing_ti
 
 def summary_count_stream(raw: DataFrame) -> DataFrame:
     """Running (summary, key, events) over a raw event stream, every row counted once."""
-    clean = clean_events(raw)
-    pairs = F.array(
-        *[F.struct(F.lit(n).alias("summary"), F.col(n).cast("string").alias("key")) for n in SUMMARY_NAMES]
-    )
-    return clean.select(F.inline(pairs)).groupBy("summary", "key").agg(F.count(F.lit(1)).alias("events"))
+    return stacked_summaries(clean_events(raw))
 
 
 def start_summary_counts(
@@ -134,9 +130,9 @@ def start_summary_counts(
     return _start(summary_count_stream(raw), out_path, checkpoint_path, processing_time)
 
 
-def read_summary_counts(spark: SparkSession, out_path: str) -> DataFrame:
+def read_summary_counts(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
     """Current running (summary, key, events) totals."""
-    return read_running_counts(spark, out_path, ["summary", "key"]).select("summary", "key", "events")
+    return read_running_counts(spark, out_path, ["summary", "key"], snapshot_path=snapshot_path).select("summary", "key", "events")
 
 
 def interaction_count_stream(raw: DataFrame) -> DataFrame:
@@ -160,9 +156,9 @@ def start_interaction_counts(
     return _start(interaction_count_stream(raw), out_path, checkpoint_path, processing_time)
 
 
-def read_interaction_ratings(spark: SparkSession, out_path: str) -> DataFrame:
+def read_interaction_ratings(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
     """Current pair counts as training ratings (user_id, product_id, rating)."""
-    counts = read_running_counts(spark, out_path, ["user_id", "product_id"])
+    counts = read_running_counts(spark, out_path, ["user_id", "product_id"], snapshot_path=snapshot_path)
     return counts.select("user_id", "product_id", F.col("events").cast("double").alias("rating"))
 
 
@@ -194,8 +190,8 @@ def start_hourly_type_counts(
     return _start(hourly_type_count_stream(clean, lateness), out_path, checkpoint_path, processing_time)
 
 
-def read_hourly_type_counts(spark: SparkSession, out_path: str) -> DataFrame:
+def read_hourly_type_counts(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
     """Current (window_start, event_type, events) totals."""
-    return read_running_counts(spark, out_path, ["window_start", "event_type"]).select(
+    return read_running_counts(spark, out_path, ["window_start", "event_type"], snapshot_path=snapshot_path).select(
         "window_start", "event_type", "events"
     )

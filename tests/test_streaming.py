@@ -6,7 +6,7 @@ from shopstream.functions.cleaning import clean_events
 from shopstream.operators.summaries import stacked_summaries
 from shopstream.schemas import RAW_FIELDS
 from shopstream.sources.csv_events import read_event_csv
-from shopstream.sources.event_table import read_clean_events
+from shopstream.sources.event_table import read_clean_events, replace_dates, write_clean_events
 from shopstream.sources.tables import read_table
 from shopstream.streaming import counts as C
 from shopstream.streaming.ingest import start_landing_ingest
@@ -56,6 +56,29 @@ def test_landing_ingest_restarts_without_loss_or_repeats(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_batch_stream_and_redelivery_share_one_table(spark, scratch):
+    landing, table, ckpt = _local(f"{scratch}/landing"), f"{scratch}/events", f"{scratch}/ckpt"
+    base = clean_events(read_table(spark, sf_dir("sf0.001"), "raw_events"))
+
+    def check(want):
+        got = read_clean_events(spark, table)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    write_clean_events(base, table)
+    _land(landing, "events-00000.csv", _rows(5, 3) + _rows(6, 2))
+    start_landing_ingest(spark, landing, table, ckpt).awaitTermination()
+    both = base.unionAll(clean_events(read_event_csv(spark, landing)))
+    check(both)
+    _drop_last_commit(ckpt)
+    start_landing_ingest(spark, landing, table, ckpt).awaitTermination()
+    check(both)
+    _land(_local(f"{scratch}/again"), "day.csv", _rows(5, 7))
+    delivery = clean_events(read_event_csv(spark, f"{scratch}/again"))
+    for _ in range(2):
+        replace_dates(delivery, table)
+        check(both.where("date is null or date <> '2026-03-05'").unionAll(delivery))
+
+
 def test_running_summary_counts_survive_replay(spark, scratch):
     raw = read_table(spark, sf_dir("sf0.001"), "raw_events")
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
@@ -80,7 +103,7 @@ def test_hourly_counts_update_late_windows(spark, scratch):
     assert got == {("2026-03-05 10:00:00", "view"): 15, ("2026-03-01 10:00:00", "view"): 5}
 
 
-def test_snapshot_reads_only_newer_batches(spark, scratch):
+def test_snapshot_reads_only_newer_batches(spark, scratch, capsys):
     raw = read_table(spark, sf_dir("sf0.001"), "raw_events")
     first, second = raw.randomSplit([0.5, 0.5], seed=11)
     src, out, ckpt = f"{scratch}/raw", f"{scratch}/out", f"{scratch}/ckpt"
@@ -96,3 +119,7 @@ def test_snapshot_reads_only_newer_batches(spark, scratch):
     C.snapshot_running_counts(spark, out, keys, f"{scratch}/snap2", previous_snapshot=f"{scratch}/snap1")
     again = C.read_running_counts(spark, out, keys, snapshot_path=f"{scratch}/snap2").select(*keys, "events")
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+    newer = C.read_summary_counts(spark, out, f"{scratch}/snap2")
+    assert newer.exceptAll(want).count() == 0 and want.exceptAll(newer).count() == 0
+    newer.explain("formatted")
+    assert "PartitionFilters: [isnotnull(batch" in capsys.readouterr().out
