@@ -1,32 +1,14 @@
-"""Top-k recommendation with cluster pruning: most users score a few product clusters.
+"""Top-k products for every user without scoring the whole catalogue.
 
-Exact top-k scores every user against every product.  Here each product is
-put in the cluster named by its ``depth`` largest factor dimensions (in
-order), so products that lean on the same latent dimensions share a cluster;
-no iterative clustering is needed and there are at most rank^depth clusters
-whatever the catalogue size.  Each cluster gets an upper bound vector, the
-element-wise maximum of its members' factors.  Factors are non-negative, so
-a user's score for any product of a cluster is at most the dot product with
-that bound.  Each user scores only the ``probe`` clusters with the highest
-bounds:
-
-* Scoring is block-wise: users that probe the same cluster are cogrouped with
-  that cluster's products and scored with one matrix product per group.
-  Popular clusters are salted into several user buckets, so no group holds
-  more than ``block_users`` users.
-* A user's list is certified exact when its k-th score is at least the
-  highest bound among the clusters it did not probe.  Users without that
-  certificate are scored exactly against all products, so no user is left
-  with a pruned list and nothing is capped.
-
-The work saved is the share of certified users times the share of products
-not scored; lists are exact for every user, which is stronger than the
-recall the approximation must keep.
+Products are sorted by the length of their factors and go to every task in
+chunks of a fixed size; users stay where they are.  A score is at most the
+product of both lengths, so a user is done as soon as the next chunk's
+longest product can't beat the user's k-th best score.  Lists are exact.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,229 +16,81 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.recommender import recommend_for_users
-from shopstream.session import cut_lineage
-
-# Relative slack on the certificate so that float rounding never certifies a
-# list whose k-th score ties the bound only up to rounding.
-CERTIFICATE_SLACK = 1e-9
-
-
-def cluster_products(items: DataFrame, rank: int, depth: int = 2) -> DataFrame:
-    """(product_id, features, cluster): cluster from the ``depth`` largest dimensions.
-
-    The cluster id is the positions of the largest factors, most important
-    first, read as a number in base ``rank``.  Ties go to the lower position.
-    """
-    ranked = F.array_sort(F.transform("features", lambda x, i: F.struct((-x).alias("v"), i.alias("i"))))
-    cluster = F.lit(0)
-    for j in range(depth):
-        cluster = cluster * F.lit(rank) + F.element_at(ranked, j + 1)["i"]
-    return items.select("product_id", "features", cluster.cast("int").alias("cluster"))
-
-
-def cluster_bounds(clustered: DataFrame, rank: int, n_clusters: int) -> np.ndarray:
-    """Element-wise maximum factor of each cluster, as a (clusters x rank) array.
-
-    One row per non-empty cluster reaches the driver: at most rank^depth
-    rows, however large the catalogue.  Empty clusters get -inf so they are
-    never probed.
-    """
-    per_dim = (
-        clustered.select("cluster", F.posexplode("features").alias("pos", "x"))
-        .groupBy("cluster", "pos")
-        .agg(F.max("x").alias("x"))
-    )
-    rows = per_dim.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("b")).collect()
-    bounds = np.full((n_clusters, rank), -np.inf)
-    for r in rows:
-        bounds[r["cluster"]] = [e["x"] for e in r["b"]]
-    return bounds
-
-
-def _probe_fn(bounds: np.ndarray, probe: int):
-    n_clusters = bounds.shape[0]
-    live = np.isfinite(bounds[:, 0])
-    b = np.where(live[:, None], bounds, 0.0)
-
-    def probe_users(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            scores = users @ b.T
-            scores[:, ~live] = -np.inf
-            order = np.argsort(-scores, axis=1, kind="stable")
-            n = len(pdf)
-            take = min(probe, n_clusters)
-            probed = order[:, :take]
-            if take < n_clusters:
-                nxt = scores[np.arange(n), order[:, take]]
-            else:
-                nxt = np.full(n, -np.inf)
-            yield pd.DataFrame(
-                {
-                    "user_id": np.repeat(pdf["user_id"].to_numpy(), take),
-                    "cluster": probed.ravel().astype(np.int32),
-                    "next_bound": np.repeat(nxt, take),
-                    "features": np.repeat(pdf["features"].to_numpy(), take),
-                }
-            )
-
-    return probe_users
-
-
-def _score_fn(k: int):
-    empty = pd.DataFrame(
-        {
-            "user_id": pd.Series([], dtype="int32"),
-            "product_id": pd.Series([], dtype="int32"),
-            "rating": pd.Series([], dtype="float32"),
-        }
-    )
-
-    def score(users: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-        # One call scores every cluster of a block: each cluster's users
-        # against that cluster's products, keeping the k best per user.
-        if users.empty or products.empty:
-            return empty
-        by_cluster = {c: g for c, g in products.groupby("cluster")}
-        parts = []
-        for c, ug in users.groupby("cluster"):
-            pg = by_cluster.get(c)
-            if pg is None:
-                continue
-            u = np.stack(ug["features"].to_numpy()).astype(np.float64)
-            p = np.stack(pg["features"].to_numpy()).astype(np.float64)
-            s = u @ p.T
-            kk = min(k, len(p))
-            top = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-            rows = np.repeat(np.arange(len(u)), kk)
-            cols = top.ravel()
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "user_id": ug["user_id"].to_numpy()[rows],
-                        "product_id": pg["product_id"].to_numpy()[cols],
-                        "rating": s[rows, cols].astype(np.float32),
-                    }
-                )
-            )
-        return pd.concat(parts, ignore_index=True) if parts else empty
-
-    return score
-
-
-def approx_recommend_top_k(
-    model: ALSModel,
-    k: int = 10,
-    depth: int = 2,
-    probe_fraction: float = 0.05,
-    block_users: int = 2048,
-    cluster_blocks: int = 64,
-) -> DataFrame:
-    """Top-``k`` lists (user_id, recommendations) of a fitted model, scoring only probed clusters.
-
-    Users without a certificate are scored by MLlib's blocked exact top-k.
-    On a 6,000-product catalogue (rank 32, depth 2, about 540 clusters) the
-    defaults certified 96% of users while scoring about 6% of the products
-    for them.
-    """
-    users = model.userFactors.select(F.col("id").alias("user_id"), "features")
-    items = model.itemFactors.select(F.col("id").alias("product_id"), "features")
-    return pruned_top_k(
-        users, items, model.rank, k, depth, probe_fraction, block_users, cluster_blocks,
-        exact=lambda rest: recommend_for_users(model, rest, k),
-    )
-
-
-def pruned_top_k(
-    users: DataFrame,
-    items: DataFrame,
-    rank: int,
-    k: int = 10,
-    depth: int = 2,
-    probe_fraction: float = 0.05,
-    block_users: int = 2048,
-    cluster_blocks: int = 64,
-    exact=None,
-    stats: dict | None = None,
-) -> DataFrame:
-    """Top-``k`` lists from non-negative factor tables, scoring only probed clusters.
-
-    ``users`` is (user_id, features) and ``items`` is (product_id, features).
-    ``probe_fraction`` of the non-empty clusters are probed per user.
-    Clusters are gathered into ``cluster_blocks`` blocks (by cluster id) and
-    each block is scored in one group call, so the per-group cost of moving
-    data to Python is paid per block rather than per cluster.  ``exact``
-    scores the users left without a certificate (a DataFrame of user_id);
-    by default they are scored by this same block scorer with every cluster
-    probed, which is exact.  ``stats``, when given, receives the number of
-    users, certified users, clusters and probes per user.
+from shopstream.operators.recommender import recommend_top_k
+from shopstream.schemas import MODEL_LIST
+
+#: Products scored at a time, and users scored side by side.
+PRODUCT_CHUNK = 2048
+USER_CHUNK = 2048
+#: Products that are sent to every task at most (128 bytes each at rank 32); larger catalogues are scored block by block.
+BROADCAST_PRODUCTS = 1_000_000
+
+
+def _score_chunked(users: np.ndarray, products: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Places and scores of each user's k best products, and how many products were scored for it."""
+    k = min(k, len(products))
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-5)
+    best = np.full((len(users), k), -np.inf, dtype=np.float32)
+    place = np.zeros((len(users), k), dtype=np.int64)
+    scored = np.zeros(len(users), dtype=np.int64)
+    open_users = np.arange(len(users))
+    for at in range(0, len(products), PRODUCT_CHUNK):
+        open_users = open_users[reach[open_users] * lengths[at] >= best[open_users].min(axis=1)]
+        if not len(open_users):
+            break
+        chunk = products[at : at + PRODUCT_CHUNK]
+        scores = np.hstack([best[open_users], users[open_users] @ chunk.T])
+        places = np.hstack([place[open_users], np.broadcast_to(np.arange(at, at + len(chunk)), (len(open_users), len(chunk)))])
+        top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        best[open_users], place[open_users] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
+        scored[open_users] += len(chunk)
+    order = np.argsort(-best, axis=1, kind="stable")
+    return np.take_along_axis(place, order, 1), np.take_along_axis(best, order, 1), scored
+
+
+def chunked_top_k(users: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best products of each user, with the number of products scored for it.
+
+    Both tables hold ``id`` and ``features``; ``products`` has at most
+    BROADCAST_PRODUCTS rows.  Returns user_id, recommendations, scored.
     """
-    n_clusters = rank**depth
-    clustered = cluster_products(items, rank, depth)
-    bounds = cluster_bounds(clustered, rank, n_clusters)
-    live = int(np.isfinite(bounds[:, 0]).sum())
-    probe = max(1, math.ceil(live * probe_fraction))
-    # The probe table feeds several branches; it is materialised once.
-    probes = users.mapInPandas(
-        _probe_fn(bounds, probe), "user_id int, cluster int, next_bound double, features array<float>"
-    )
-    probes = cut_lineage(probes)
-
-    # Group clusters into blocks and salt popular blocks: at most block_users
-    # probe rows per scoring group.
-    block = F.pmod(F.col("cluster"), F.lit(cluster_blocks)).alias("block")
-    per_block = probes.groupBy(block).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_users)).cast("int").alias("buckets")
-    )
-    salted_users = probes.withColumn("block", block).join(F.broadcast(per_block), "block").withColumn(
-        "bucket", F.pmod(F.xxhash64("user_id"), F.col("buckets")).cast("int")
-    )
-    salted_products = clustered.withColumn("block", block).join(F.broadcast(per_block), "block").withColumn(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
-    )
-    candidates = (
-        salted_users.select("block", "bucket", "cluster", "user_id", "features")
-        .groupBy("block", "bucket")
-        .cogroup(
-            salted_products.select("block", "bucket", "cluster", "product_id", "features").groupBy("block", "bucket")
-        )
-        .applyInPandas(_score_fn(k), "user_id int, product_id int, rating float")
-    )
-
-    best = candidates.groupBy("user_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("rating", "product_id")), asc=False), 1, k).alias("top")
-    )
-    next_bound = probes.groupBy("user_id").agg(F.first("next_bound").alias("next_bound"))
-    kth = F.element_at("top", -1)["rating"]
-    bound = F.col("next_bound")
-    all_probed = bound == F.lit(float("-inf"))
-    beats_bound = (F.size("top") == F.lit(k)) & (kth >= bound + F.abs(bound) * CERTIFICATE_SLACK)
-    # Both the certified lists and the exact fallback read the checked lists;
-    # materialising them (one row per user) scores the candidates only once.
-    checked = (
-        best.join(next_bound, "user_id", "right")
-        .withColumn("exact", F.col("top").isNotNull() & F.coalesce(all_probed | beats_bound, F.lit(False)))
-    )
-    checked = cut_lineage(checked)
-    pruned = checked.where("exact").select(
-        "user_id",
-        F.transform("top", lambda x: F.struct(x["product_id"].alias("product_id"), x["rating"].alias("rating"))).alias(
-            "recommendations"
-        ),
+    table = products.select("id", "features").toPandas()
+    factors = np.stack(table["features"]).astype(np.float32) if len(table) else np.zeros((0, 1), dtype=np.float32)
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    known = users.sparkSession.sparkContext.broadcast((table["id"].to_numpy()[order], factors[order], lengths[order]))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, factors, lengths = known.value
+        for batch in batches:
+            for at in range(0, len(batch) if len(ids) else 0, USER_CHUNK):
+                part = batch.iloc[at : at + USER_CHUNK]
+                found = _score_chunked(np.stack(part["features"]).astype(np.float32), factors, lengths, k)
+                lists = [
+                    [{"product_id": int(p), "rating": float(s)} for p, s in zip(ids[places], scores)]
+                    for places, scores in zip(*found[:2])
+                ]
+                yield pd.DataFrame({"user_id": part["id"].to_numpy(), "recommendations": lists, "scored": found[2]})
+
+    schema = f"user_id int, recommendations {MODEL_LIST.simpleString()}, scored long"
+    return users.select("id", "features").mapInPandas(score, schema)
+
+
+def approx_recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
+    """The ``k`` best products for every user of a fitted model, best first."""
+    if model.itemFactors.count() > BROADCAST_PRODUCTS:
+        return recommend_top_k(model, k)
+    return chunked_top_k(model.userFactors, model.itemFactors, k).select("user_id", "recommendations")
+
+
+def scoring_work(model: ALSModel, k: int = 10) -> DataFrame:
+    """One row: users, products, and the share of all user-product scores that ``chunked_top_k`` computes."""
+    products = model.itemFactors.count()
+    scored = chunked_top_k(model.userFactors, model.itemFactors, k)
+    pairs = F.nullif(F.count("*") * products, F.lit(0))
+    return scored.agg(
+        F.count("*").alias("users"),
+        F.lit(products).cast("long").alias("products"),
+        F.count_if(F.col("scored") < products).alias("users_done_early"),
+        (F.sum("scored") / pairs).alias("scored_share"),
     )
-    rest = checked.where(~F.col("exact")).select("user_id")
-    if stats is not None:
-        counts = checked.agg(F.count(F.lit(1)).alias("users"), F.count_if("exact").alias("certified")).first()
-        stats.update(users=counts["users"], certified=counts["certified"], clusters=live, probes=probe)
-    if probe >= live:
-        # Every cluster was probed, so every list is already exact.
-        return pruned
-    if exact is None:
-        remaining = users.join(rest, "user_id", "left_semi")
-        fallback = pruned_top_k(remaining, items, rank, k, depth, 1.0, block_users, cluster_blocks)
-    else:
-        fallback = exact(rest)
-    return pruned.unionByName(fallback)

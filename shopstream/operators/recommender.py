@@ -20,27 +20,32 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Model settings; the defaults are the recommender's production values."""
+    """Model settings; the defaults are the recommender's production values.
+
+    ``user_blocks`` and ``product_blocks`` say into how many parts the two
+    factor tables fall.  The model depends on them, so they never follow the
+    cluster.  A block and its ratings must fit in a task: take about one
+    user block for each ten million ratings beyond the default's reach.  The
+    catalogue grows little, and top-k lists are scored for each pair of
+    blocks, so few product blocks are best.
+    """
 
     rank: int = 32
     max_iter: int = 6
     reg_param: float = 0.1
     alpha: float = 20.0
     seed: int = 42
-    num_blocks: int | None = None
+    user_blocks: int = 16
+    product_blocks: int = 4
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit non-negative implicit ALS on (user_id, product_id, rating) rows.
 
-    Block counts follow the cluster's default parallelism, between 2 and
-    400: each half-iteration spreads over the executors, while top-k scoring,
-    which pairs every user block with every product block, does not grow
-    quadratically on very large clusters.  Held-out pairs whose
-    user or product never occurs in training are dropped when scored.
+    The same ratings and settings give the same model on any cluster.
+    Held-out pairs whose user or product never occurs in training are
+    dropped when scored.
     """
-    spark = train.sparkSession
-    blocks = settings.num_blocks or min(400, max(2, spark.sparkContext.defaultParallelism))
     als = ALS(
         userCol="user_id",
         itemCol="product_id",
@@ -53,8 +58,8 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel
         regParam=settings.reg_param,
         alpha=settings.alpha,
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=settings.user_blocks,
+        numItemBlocks=settings.product_blocks,
     )
     return als.fit(train)
 
@@ -85,6 +90,17 @@ def rmse(predictions: DataFrame) -> DataFrame:
     )
 
 
+def hit_share(held_out: DataFrame, lists: DataFrame) -> DataFrame:
+    """How many held-out (user_id, product_id) pairs the users' lists contain.
+
+    One row: pairs, hits and hit_share, which is NULL without pairs.
+    """
+    listed = lists.select("user_id", F.explode("recommendations.product_id").alias("product_id")).withColumn("hit", F.lit(1))
+    found = held_out.select("user_id", "product_id").join(listed, ["user_id", "product_id"], "left")
+    pairs, hits = F.count(F.lit(1)), F.count("hit")
+    return found.agg(pairs.alias("pairs"), hits.alias("hits"), (hits / F.nullif(pairs, F.lit(0))).alias("hit_share"))
+
+
 def recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
     """The ``k`` best-scoring products for every user, best first.
 

@@ -116,9 +116,9 @@ def requested_user(lookups: DataFrame) -> DataFrame:
     leading zeros, signs and full-width digits never match.
     """
     typed = F.col("typed_user")
-    stripped = F.regexp_replace(typed, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(typed, r"^\s+|\s+\z", "")
     asked = F.when(typed.isNotNull() & (typed != F.lit("")), stripped).otherwise(F.col("selected_user"))
-    return lookups.select("lookup_id", asked.alias("user_id")).where(F.col("user_id").rlike("^[0-9]+$"))
+    return lookups.select("lookup_id", asked.alias("user_id")).where(F.col("user_id").rlike(r"^[0-9]+\z"))
 
 
 def user_recs_lookup(recs: DataFrame, lookups: DataFrame) -> DataFrame:

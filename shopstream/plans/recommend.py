@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import ratings as RT
-from shopstream.operators.approx_topk import approx_recommend_top_k as pruned_top_k
+from shopstream.operators.approx_topk import approx_recommend_top_k as chunked_top_k
+from shopstream.operators.approx_topk import scoring_work
 from shopstream.operators import recommender as M
 from shopstream.plans.events import CLEAN_EVENTS_SQL, clean_raw_events
 from shopstream.sources.tables import read_table
@@ -104,7 +105,7 @@ def picked_users(lookups: DataFrame) -> DataFrame:
     have factors and are ignored.
     """
     picked = F.col("selected_user")
-    as_long = F.when(picked.rlike("^[0-9]+$"), picked.try_cast("long"))
+    as_long = F.when(picked.rlike(r"^[0-9]+\z"), picked.try_cast("long"))
     ids = lookups.select(as_long.alias("user_id")).where(F.col("user_id") <= RT.INT32_MAX)
     return ids.select(F.col("user_id").cast("int").alias("user_id")).distinct()
 
@@ -117,6 +118,18 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten best products for every user, scoring only the most promising product clusters."""
+    """Ten best products for every user, leaving out products too weak to reach the list."""
     _, model = fitted_model(spark, data_dir)
-    return pruned_top_k(model, 10)
+    return chunked_top_k(model, 10)
+
+
+def approx_recommend_top_k_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue is scored to find ten products for every user."""
+    _, model = fitted_model(spark, data_dir)
+    return scoring_work(model, 10)
+
+
+def ranking_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the held-out pairs that the users' top-ten lists contain."""
+    split, model = fitted_model(spark, data_dir)
+    return M.hit_share(M.predict(model, split.where(F.col("is_test"))), M.recommend_top_k(model, 10))

@@ -67,7 +67,7 @@ def planted(spark):
 def planted_fit(spark):
     data = planted(spark)
     train = data.where(~F.col("is_test")).drop("is_test")
-    model = M.fit_als(train, M.AlsSettings(rank=8, num_blocks=4))
+    model = M.fit_als(train, M.AlsSettings(rank=8, user_blocks=4, product_blocks=4))
     return data, model
 
 
@@ -257,23 +257,36 @@ def test_rmse_equals_regression_evaluator(spark, planted_fit):
     assert ours.n == 80 and ours.rmse == pytest.approx(theirs, rel=1e-9)
 
 
-def test_pruned_top_k_is_exact_on_a_larger_catalogue(spark):
-    # Made-up non-negative factors: 8,000 products that lean on a few of 16 dimensions.
+def test_chunked_top_k_is_exact_and_stops_early_on_a_larger_catalogue(spark):
+    # Made-up non-negative factors: 8,000 products, a few of them far stronger than the rest.
     rng = np.random.default_rng(3)
-    rank, n_items, n_users = 16, 8000, 600
-    items = rng.gamma(0.3, 1.0, size=(n_items, rank)) * (rng.random((n_items, rank)) < 0.3)
-    users = rng.gamma(0.5, 1.0, size=(n_users, rank))
-    item_df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(items)],
-                                    "product_id int, features array<float>")
-    user_df = spark.createDataFrame([(u, [float(v) for v in row]) for u, row in enumerate(users)],
-                                    "user_id int, features array<float>")
-    stats = {}
-    got = A.pruned_top_k(user_df, item_df, rank, k=10, stats=stats).collect()
-    items32 = items.astype(np.float32).astype(np.float64)
-    users32 = users.astype(np.float32).astype(np.float64)
-    scores = users32 @ items32.T
-    assert len(got) == n_users
+    items = rng.gamma(0.5, 1.0, size=(8000, 16)) * (1 + 20 * (rng.random((8000, 1)) < 0.01))
+    users = rng.gamma(0.5, 1.0, size=(600, 16))
+    tables = [
+        spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(f)], "id int, features array<float>")
+        for f in (users, items)
+    ]
+    got = A.chunked_top_k(*tables, k=10).collect()
+    scores = users.astype(np.float32) @ items.astype(np.float32).T
+    assert len(got) == 600 and min(r.scored for r in got) < 8000
     for r in got:
-        want = np.sort(scores[r.user_id])[::-1][:10]
-        assert np.allclose([i.rating for i in r.recommendations], want, rtol=1e-5)
-    assert stats["users"] == n_users and stats["certified"] > 0
+        assert np.allclose([i.rating for i in r.recommendations], np.sort(scores[r.user_id])[::-1][:10], rtol=1e-5)
+        assert len({i.product_id for i in r.recommendations}) == 10
+
+
+def test_model_does_not_depend_on_the_partitions_it_is_fitted_from(spark):
+    # Made-up ratings, dealt to few and to many partitions as clusters of different size would.
+    rows = [(u, p, float(1 + (u * p) % 3)) for u in range(40) for p in range(30) if (u + p) % 4 == 0]
+    train = spark.createDataFrame(rows, "user_id int, product_id int, rating double")
+    fits = [M.fit_als(train.repartition(n), M.AlsSettings(rank=4)) for n in (1, 7)]
+    one, two = ({(r.side, r.id): r.features for r in M.factors(f).collect()} for f in fits)
+    assert one.keys() == two.keys()
+    assert all(np.allclose(one[key], two[key], atol=1e-3) for key in one)
+
+
+def test_hit_share_counts_listed_pairs(spark):
+    # Made-up lists and held-out pairs.
+    lists = spark.createDataFrame([(1, [(5, 0.9), (6, 0.8)]), (2, [(5, 0.7)])], "user_id int, recommendations array<struct<product_id:int,rating:float>>")
+    pairs = spark.createDataFrame([(1, 6), (1, 7), (2, 5), (3, 5)], "user_id int, product_id int")
+    assert tuple(M.hit_share(pairs, lists).first()) == (4, 2, 0.5)
+    assert tuple(M.hit_share(pairs.where("false"), lists).first()) == (0, 0, None)
