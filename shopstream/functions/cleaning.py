@@ -16,11 +16,11 @@ from shopstream.schemas import CLEAN_COLUMNS
 # Event time layout once the zone suffix is gone (yyyy-MM-dd HH:mm:ss): four-
 # digit year and two-digit month, day, hour, minute and second.
 UTC_SUFFIX = " UTC"
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # An id: optional white space and sign, digits, an optional decimal part that
 # is truncated, optional white space.  Group 1 is the signed integer part.
-ID_SHAPE = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(?:[.][0-9]*)?[ \t\n\x0B\f\r]*$"
+ID_SHAPE = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(?:[.][0-9]*)?[ \t\n\x0B\f\r]*\z"
 
 
 def _col(c: Column | str) -> Column:

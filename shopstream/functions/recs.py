@@ -13,6 +13,7 @@ stay NaN, distinct from NULL); all grouping and ordering stays in Spark.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,23 @@ def _is_int(v) -> bool:
     return isinstance(v, int) and not isinstance(v, bool)
 
 
+def _as_float(v: int) -> float:
+    # Beyond the range of a double, as for 1e400.
+    try:
+        return float(v)
+    except OverflowError:
+        return math.inf if v > 0 else -math.inf
+
+
+def _whole_text(v: str) -> str | None:
+    # An escape may name half a character, which no text can hold.
+    try:
+        v.encode()
+    except UnicodeEncodeError:
+        return None
+    return v
+
+
 def _item(v) -> dict:
     # One stored item; a field of the wrong JSON type reads as NULL.
     if not isinstance(v, dict):
@@ -39,7 +57,7 @@ def _item(v) -> dict:
     pid, rating = v.get("product_id"), v.get("rating")
     pid = pid if _is_int(pid) and _INT64[0] <= pid <= _INT64[1] else None
     if _is_int(rating):
-        rating = float(rating)
+        rating = _as_float(rating)
     elif not isinstance(rating, float):
         rating = None
     return {"product_id": pid, "rating": rating}
@@ -54,7 +72,7 @@ def parse_line(text: str | None) -> dict:
     if not isinstance(obj, dict):
         return {"accepted": False, "user_id": None, "recommendations": None}
     uid = obj.get("user_id")
-    user_id = str(uid) if _is_int(uid) else uid if isinstance(uid, str) else None
+    user_id = str(uid) if _is_int(uid) else _whole_text(uid) if isinstance(uid, str) else None
     items = obj.get("recommendations")
     recs = [_item(v) for v in items] if isinstance(items, list) else None
     accepted = (

@@ -182,8 +182,9 @@ def load_stored_recommendations(
 
     Only ``*.json`` files are read.  Rejected lines are written (file name,
     line number, text) to ``quarantine_path`` as Parquet when it is given.
+    Each line is parsed once for both.
     """
-    parsed = R.parse_stored_lines(read_rec_files(spark, recs_path))
+    parsed = cut_lineage(R.parse_stored_lines(read_rec_files(spark, recs_path)))
     if quarantine_path is not None:
         R.quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
     return R.last_recs_per_user(parsed)

@@ -83,11 +83,6 @@ def last_recs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_lists(spark, data_dir)
 
 
-def load_stored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current list per user; rejected lines are left to the quarantine."""
-    return stored_lists(spark, data_dir)
-
-
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users offered for a quick pick: first met in the stored files."""
     return R.sample_users(parsed_rec_lines(spark, data_dir))

@@ -60,23 +60,22 @@ def rec_json_line(user_id: Column | str = "user_id", recommendations: Column | s
     return F.regexp_replace(doc, r'"rating":"(NaN|Infinity|-Infinity)"', '"rating":$1')
 
 
+#: Make Spark's CSV writer write single-column lines as they are, in files ending in .json.
+JSON_LINES = {
+    "extension": "json",
+    "header": "false",
+    "quote": "",
+    "sep": "\u0001",
+    "escapeQuotes": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_recs_json(recs: DataFrame, path: str) -> None:
     """Replace ``path`` with JSON Lines files of (user_id, recommendations).
 
-    Items keep their stored order.  Part files are given the ``.json``
-    extension that readers of the folder select on.
+    Items keep their stored order.  The files appear together, with the
+    ``.json`` extension that readers of the folder select on.
     """
-    recs.select(rec_json_line().alias("value")).write.mode("overwrite").text(path)
-    _rename_parts(recs.sparkSession, path, ".txt", ".json")
-
-
-def _rename_parts(spark: SparkSession, path: str, old: str, new: str) -> None:
-    # Only the part files this writer just created are renamed.
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("part-") and name.endswith(old):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(root, name[: -len(old)] + new))
+    recs.select(rec_json_line().alias("value")).write.mode("overwrite").options(**JSON_LINES).csv(path)
