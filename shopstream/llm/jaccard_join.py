@@ -32,7 +32,7 @@ LINK_PERCENT = 80
 FREQUENT_IN_TASK = 3
 #: Frequent shingles that go last in the order, at most (9 bytes each to every task); the order decides speed alone.
 FREQUENT_SHINGLES = 1_000_000
-#: Documents to verify that are named to all tasks at most, so that only their texts are shuffled; with more, all are.
+#: Documents that are named to all tasks at most, so that only their rows are shuffled; with more, all rows are.
 BROADCAST_IDS = 1_000_000
 
 
@@ -157,14 +157,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = names.groupBy("n", "whole").agg(F.min("doc_id").alias("set_id"))
     groups = names.groupBy("n", "head").agg(F.min("doc_id").alias("group_id"))
     members = cut_lineage(names.join(sets, ["n", "whole"]).join(groups, ["n", "head"]).drop("whole", "head"))
-    grouped = members.where("doc_id = set_id").select("doc_id", "group_id").distinct()
+    grouped = members.where("doc_id = set_id").select("doc_id", "n", "group_id").distinct()
 
     first = members.where("doc_id = group_id").select("doc_id")
+    if first.count() <= BROADCAST_IDS:
+        first = F.broadcast(first)
     shingles = prefixes.join(first, "doc_id", "left_semi").select(
         F.col("doc_id").alias("group_id"), "n", F.posexplode("prefix").alias("place", "shingle")
     )
     shared = shingles.groupBy("shingle").agg(F.min_by("group_id", "place").alias("hub"), F.count("*").alias("groups"))
-    shared = cut_lineage(shingles.join(shared.where("groups > 1"), "shingle"))
+    shared = shingles.join(shared.where("groups > 1"), "shingle")
+    shared = cut_lineage(shared.select("shingle", "group_id", "place", "hub"))
 
     hubs = shared.where("group_id <> hub").groupBy("group_id", "hub").count()
     best = hubs.groupBy("group_id").agg(F.max_by("hub", "count").alias("hub"))
@@ -174,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Pairs that aren't connected yet, by document: members of a group may differ beyond the prefix.
     part_of = grouped.join(parts, grouped["doc_id"] == parts["node"], "left").select(
-        "doc_id", "group_id", F.coalesce("component", "doc_id").alias("part")
+        "doc_id", "n", "group_id", F.coalesce("component", "doc_id").alias("part")
     )
     open_rows = shared.join(part_of, "group_id").select("shingle", "place", "n", "doc_id", "part")
     split = open_rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
