@@ -12,6 +12,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: Runs of white space other than a single space; to make these single spaces is the same, with far fewer matches.
 WIDE_SPACES = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
+#: Documents that are named to all tasks at most when rows are picked by doc_id; with more, texts are shuffled.
+BROADCAST_IDS = 1_000_000
+
 
 def number_rows(df: DataFrame, *order: str | Column, name: str = "row_number") -> tuple[DataFrame, int]:
     """Number all rows from 0 without gaps in the order of ``order``; also give the row count.
@@ -38,7 +41,12 @@ def survivors(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Rows without a doc_id can't be told apart by it: they all stay if ``kept`` has a null, else they all go.
     """
-    ids = kept.select(F.col("doc_id").alias("__kept_id")).distinct()
+    ids = cut_lineage(kept.select(F.col("doc_id").alias("__kept_id")).distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     found = docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return found
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     return found.withColumn("__alone", alone).dropDuplicates(["doc_id", "__alone"]).drop("__alone")
