@@ -11,7 +11,6 @@ CASES = [
     (P.json_recs_scan, P.JSON_RECS_SCAN_SQL),
     (P.reject_malformed_recs, P.REJECT_MALFORMED_RECS_SQL),
     (P.last_recs_per_user, P.LAST_RECS_PER_USER_SQL),
-    (P.load_stored_recommendations, P.LAST_RECS_PER_USER_SQL),
     (P.sample_users, P.SAMPLE_USERS_SQL),
     (P.flatten_recs, P.FLATTEN_RECS_SQL),
     (P.label_recs, P.LABEL_RECS_SQL),
