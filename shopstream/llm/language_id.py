@@ -17,6 +17,8 @@ from shopstream.sources.tables import read_table
 UNKNOWN = "und"
 #: Labelled documents that training takes of each language at most, chosen by hash.
 TRAINING_DOCUMENTS = 600
+#: Distinct texts that compete for each of these places; a sieve by hash lets no more through, however large the corpus.
+CANDIDATES = 4
 #: Bytes of a training window; each training document gives one, from a place chosen by hash.
 TRAINING_BYTES = 64
 #: Bytes that the network reads at a time when it predicts.
@@ -37,13 +39,17 @@ def held_out(doc_id: Column) -> Column:
 def learn(labelled: DataFrame, seed: int = 0) -> tuple[list[str], dict[str, np.ndarray]]:
     """Fit the network on ``text`` and ``lang``; rows where one is null or empty are left out.
 
-    Only a bounded sample is read back: TRAINING_DOCUMENTS windows per language.
+    Only a bounded sample is read back: windows of TRAINING_DOCUMENTS distinct
+    texts per language.  Repeated texts count once.
     """
-    text, size = F.col("text"), F.length("text")
-    start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(size - TRAINING_BYTES, F.lit(1))) + 1
-    windows = labelled.where("lang is not null and length(text) > 0").select(
-        "lang", F.substr(text, start.cast("int"), F.lit(TRAINING_BYTES)).alias("text"), F.xxhash64("text").alias("draw")
-    )
+    usable = labelled.where("lang is not null and text <> ''").select("lang", "text", F.xxhash64("text").alias("draw"))
+    # One row per language, of which the network has few: it has an output for each.
+    texts = F.broadcast(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    place = F.pmod("draw", F.lit(1 << 53)) / F.lit(float(1 << 53))
+    sieved = usable.join(texts, "lang").where(place * F.col("texts") <= CANDIDATES * TRAINING_DOCUMENTS)
+    start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text") - TRAINING_BYTES, F.lit(1))) + 1
+    window = F.substr("text", start.cast("int"), F.lit(TRAINING_BYTES)).alias("text")
+    windows = sieved.select("lang", window, "draw").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = windows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_DOCUMENTS).select("lang", "text").collect()
     languages = sorted({row.lang for row in rows})

@@ -47,6 +47,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert language_id.learn(docs.withColumn("lang", F.lit(None).cast("string"))) == ([], {})
 
 
+def test_training_sample_is_sieved_by_distinct_texts(spark, monkeypatch):
+    # Made-up labels: one text fills most of a language, the other language is rare.
+    rows = [("same", "de")] * 3000 + [(f"text {n}", "de") for n in range(2000)] + [("rare", "en"), ("", "en"), (None, "fr")]
+    seen = {}
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 50)
+    monkeypatch.setattr(byte_gru, "train", lambda sample, labels, classes, seed: seen.update(rows=sample, labels=labels) or {})
+    assert language_id.learn(spark.createDataFrame(rows, "text string, lang string"))[0] == ["de", "en"]
+    assert np.bincount(seen["labels"]).tolist() == [50, 1]
+    assert len(np.unique(seen["rows"], axis=0)) == 51
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 1000])
 def test_shuffle_is_a_permutation_with_an_inverse(total):
     places = sharding.permute(np.arange(total), total)
