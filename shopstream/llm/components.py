@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.rows import join_facts
 from shopstream.session import cut_lineage
 
 
@@ -29,9 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        handed = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        handed = join_facts(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = handed.groupBy("a").agg(F.min("b").alias("m"))
-        joined = handed.join(least, "a")
+        joined = join_facts(handed, least, "a")
         edges = cut_lineage(
             joined.select("a", F.col("m").alias("b"))
             .union(joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))

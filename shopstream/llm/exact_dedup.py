@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.rows import WIDE_SPACES, survivors
+from shopstream.llm.rows import WIDE_SPACES, join_facts, survivors
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
 
@@ -67,12 +67,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         )
     ).withColumn("row", F.monotonically_increasing_id())
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    groups = recipes.groupBy("recipe").agg(first, F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    groups = recipes.groupBy("recipe").agg(first, F.count("*").alias("group_size")).where("group_size > 1")
+    return join_facts(recipes, groups, "recipe", "left").select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
+        F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"),
         "text_sha256",
         F.size("recipe").alias("n_chunks"),
     )

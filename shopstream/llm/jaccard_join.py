@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.rows import survivors
+from shopstream.llm.rows import join_facts, survivors
 from shopstream.llm.words import hash_words, mix, rolling, slices
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
@@ -154,9 +154,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     prefixes = cut_lineage(shingle_prefixes(docs, frequent_shingles(docs)))
     names = prefixes.select("doc_id", "n", "whole", "head")
-    sets = names.groupBy("n", "whole").agg(F.min("doc_id").alias("set_id"))
-    groups = names.groupBy("n", "head").agg(F.min("doc_id").alias("group_id"))
-    members = cut_lineage(names.join(sets, ["n", "whole"]).join(groups, ["n", "head"]).drop("whole", "head"))
+    members = names
+    for key, first_id in (("whole", "set_id"), ("head", "group_id")):
+        shared_key = names.groupBy("n", key).agg(F.min("doc_id").alias(first_id), F.count("*").alias("rows")).where("rows > 1")
+        members = join_facts(members, shared_key.drop("rows"), ["n", key], "left").withColumn(first_id, F.coalesce(first_id, "doc_id"))
+    members = cut_lineage(members.select("doc_id", "n", "set_id", "group_id"))
     grouped = members.where("doc_id = set_id").select("doc_id", "n", "group_id").distinct()
 
     first = members.where("doc_id = group_id").select("doc_id")
@@ -166,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("group_id"), "n", F.posexplode("prefix").alias("place", "shingle")
     )
     shared = shingles.groupBy("shingle").agg(F.min_by("group_id", "place").alias("hub"), F.count("*").alias("groups"))
-    shared = shingles.join(shared.where("groups > 1"), "shingle")
+    shared = join_facts(shingles, shared.where("groups > 1"), "shingle")
     shared = cut_lineage(shared.select("shingle", "group_id", "place", "hub"))
 
     hubs = shared.where("group_id <> hub").groupBy("group_id", "hub").count()
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     open_rows = shared.join(part_of, "group_id").select("shingle", "place", "n", "doc_id", "part")
     split = open_rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_rows = cut_lineage(open_rows.join(split.select("shingle"), "shingle"))
+    open_rows = cut_lineage(join_facts(open_rows, split.select("shingle"), "shingle"))
     other = open_rows.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("place", "n", "doc_id", "part")))
     room = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
     enough = room * (100 + LINK_PERCENT) >= (F.col("n") + F.col("n2")) * LINK_PERCENT

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.rows import SPACES, number_rows
+from shopstream.llm.rows import SPACES, join_facts, number_rows
 
 #: The marks at the start of a quoted line.
 MARKS = r"^(?:[ \t]*>)+"
@@ -61,15 +61,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     )
     key = ["conv_id", "hash", "check"]
     originals = passages.where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
-    found = passages.where("depth > 0").join(originals, key).where("origin < turn")
+    found = join_facts(passages.where("depth > 0"), originals, key).where("origin < turn")
     links = found.groupBy("row").agg(
         F.max(F.when(F.col("depth") == 1, F.col("origin"))).alias("parent_turn"), F.max("depth").alias("depth")
     )
     first = numbered.groupBy(F.col("conv_id").alias("conv")).agg(F.min("row").alias("first"))
+    placed = join_facts(numbered, first, F.col("conv_id").eqNullSafe(F.col("conv")))
     own = F.filter("lines", lambda line: line["depth"] == 0)
     return (
-        numbered.join(links, "row", "left")
-        .join(first, F.col("conv_id").eqNullSafe(F.col("conv")))
+        placed.join(links, "row", "left")
         .select(
             "conv_id", "turn", "role",
             F.array_join(F.transform(own, lambda line: line["text"]), "\n").alias("text"),

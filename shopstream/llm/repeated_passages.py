@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.rows import join_facts
 from shopstream.llm.words import hash_words, powers, rolling, slices
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
@@ -144,10 +145,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     seeds = found.groupBy("seed").agg(
         F.count("*").alias("times"), F.max("repeats").alias("own"), (F.min("digest") != F.max("digest")).alias("mixed")
     )
-    hits = cut_lineage(found.join(seeds.where("times > 1 or own = 1"), "seed"))
+    hits = cut_lineage(join_facts(found, seeds.where("times > 1 or own = 1").drop("times"), "seed"))
 
     whole = hits.groupBy("seed", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-    judged = cut_lineage(hits.join(whole, ["seed", "digest"]))
+    judged = cut_lineage(join_facts(hits, whole, ["seed", "digest"]))
     spans = judged.where("copies > 1").select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
 
     # One stretch stands for all equal ones when windows are compared; those are settled already.

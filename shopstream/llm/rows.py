@@ -36,6 +36,16 @@ def number_rows(df: DataFrame, *order: str | Column, name: str = "row_number") -
     return ordered.withColumn(name, F.get(F.lit(starts), F.spark_partition_id()).cast("long") + within), total
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join one row of facts per key to rows of which a large share may have the same key.
+
+    Spark divides an oversized partition among tasks only if both sides of a
+    join come straight from a shuffle.  Facts are aggregates, so they are
+    materialised first.
+    """
+    return rows.join(cut_lineage(facts), on, how)
+
+
 def survivors(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id occurs in ``kept``, one row for each doc_id, columns unchanged.
 

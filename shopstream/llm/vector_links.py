@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
+from shopstream.llm.rows import join_facts
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
 
@@ -117,7 +118,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     group = ["label", "dimensions"]
     sized = sets.withColumn("dimensions", F.size("embedding"))
     blocks = sized.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = sized.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    dealt = join_facts(sized, blocks, group).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
     found = cut_lineage(

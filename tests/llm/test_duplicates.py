@@ -6,8 +6,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import exact_dedup, jaccard_join, repeated_passages
+from shopstream.llm.rows import join_facts
 from tests.conftest import sf_dir
 from tests.sql_check import assert_same
 
@@ -110,3 +112,25 @@ def test_empty_tables_and_missing_ids(spark, documents, operator):
     assert operator(documents.where("false")).count() == 0
     odd = spark.createDataFrame([(None, "a b c"), (None, None), (1, None)], "doc_id long, text string")
     assert operator(odd).count() == 3
+
+
+def test_a_key_that_a_third_of_all_rows_share_is_split_among_tasks(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(200_000).select(key, "id").repartition(16)
+    facts = rows.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        joined = join_facts(rows, facts, "key", "left")
+        assert sum(row.copies is not None for row in joined.collect()) == 66_667
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
