@@ -3,7 +3,8 @@
 Each document belongs to a cell: its source, language and topic.  Iterative
 proportional fitting scales the cells' token counts in turn to the target
 shares of the sources, of the languages and of the topics, until all three
-hold at once.  Documents are then drawn with their cell's probability.
+hold at once.  Documents are then drawn with their cell's probability, or
+repeated where a cell has fewer tokens than it should give.
 """
 
 from __future__ import annotations
@@ -75,6 +76,11 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, t
     return cells.drop(*(f"{m}_held" for m in MARGINS))
 
 
+def _draw(seed: int) -> Column:
+    """A number from 0 to below 1 for each document."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def mix(
     docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP, seed: int = 0,
     topics: dict[str, tuple[str, ...]] | None = None,
@@ -99,19 +105,22 @@ def mix(
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
     same = [F.col(m).eqNullSafe(F.col(f"__{m}")) for m in MARGINS]
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (
         rows.join(rates, same)
         .withColumn("probability", F.least("__rate", F.lit(1.0)))
-        .withColumn("drawn", draw < F.col("probability"))
+        .withColumn("drawn", _draw(seed) < F.col("probability"))
         .withColumn("weight", F.greatest("__rate", F.lit(1.0)))
         .drop("__rate", *(f"__{m}" for m in MARGINS))
     )
 
 
-def draw_mixture(docs: DataFrame) -> DataFrame:
-    """Keep the documents drawn for the mixture, with the columns of ``docs``."""
-    return mix(docs).where("drawn").select(docs.columns)
+def draw_mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents drawn for the mixture, each as often as its weight says, with the columns of ``docs``.
+
+    A weight of 1.4 gives one row, and a second one for 40 % of the documents.
+    """
+    times = F.ceil(F.col("weight") - _draw(seed)).cast("int")
+    return mix(docs, seed=seed).where("drawn").withColumn("__time", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -108,6 +108,17 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_drawn_documents_meet_the_shares_of_rare_languages(spark):
+    rows = [(n, f"w{n} " * (1 + n % 7), "a", "en" if n % 20 == 0 else "de") for n in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    count = lambda df: {r.lang: r.tokens for r in mixing.with_cells(df).groupBy("lang").agg(F.sum("tokens").alias("tokens")).collect()}
+    held, drawn = count(docs), count(mixing.draw_mixture(docs))
+    tempered = {lang: tokens**mixing.TEMPER for lang, tokens in held.items()}
+    for lang in held:
+        assert drawn[lang] / sum(drawn.values()) == pytest.approx(tempered[lang] / sum(tempered.values()), rel=0.05)
+    assert sum(drawn.values()) == pytest.approx(mixing.KEEP * sum(held.values()), rel=0.03)
+
+
 def test_main_text_of_pages():
     # A made-up page with everything that isn't the article around it.
     page = """<html><body class="has-sidebar"><header>Shop <a href=x>Home</a></header><div id="menu"><a>One</a><a>Two</a></div>
