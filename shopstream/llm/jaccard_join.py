@@ -181,7 +181,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     part_of = grouped.join(parts, grouped["doc_id"] == parts["node"], "left").select(
         "doc_id", "n", "group_id", F.coalesce("component", "doc_id").alias("part")
     )
-    open_rows = shared.join(part_of, "group_id").select("shingle", "place", "n", "doc_id", "part")
+    # A group's own id stands for the start of its prefix, which no other group may share but all its members do.
+    apart = part_of.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    starts = apart.select(F.col("group_id").alias("shingle"), "group_id", F.lit(0).alias("place"))
+    keys = shared.select("shingle", "group_id", "place").union(starts)
+    open_rows = keys.join(part_of, "group_id").select("shingle", "place", "n", "doc_id", "part")
     split = open_rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_rows = cut_lineage(join_facts(open_rows, split.select("shingle"), "shingle"))
     other = open_rows.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("place", "n", "doc_id", "part")))

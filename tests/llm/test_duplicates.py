@@ -100,6 +100,14 @@ def test_near_duplicates_match_brute_force(documents):
     assert {tuple(r) for r in jaccard_join.near_duplicates(documents).collect()} == components(made_up_texts())
 
 
+def test_near_duplicates_that_only_the_first_of_their_group_is_unlike(spark):
+    # No task sees three documents that share a shingle, so none counts as frequent and many prefixes are equal.
+    starts = [" ".join(f"w{n}x{i}" for i in range(12)) for n in range(40)]
+    texts = [f"{start} {end}" for end in ("x y", "p q", "p r") for start in starts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
+    assert {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()} == components(texts)
+
+
 def test_repeated_passages_match_brute_force(documents):
     got = {(r.doc_id, r.text, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(documents).collect()}
     assert got == without_repeats(made_up_texts())
