@@ -15,30 +15,46 @@ from shopstream.llm.rows import SPACES, join_facts, number_rows
 
 #: The marks at the start of a quoted line.
 MARKS = r"^(?:[ \t]*>)+"
+#: Where a line ends, behind its line break.
+LINE_ENDS = r"(?<=\n)|(?<=\r)(?!\n)"
 
 
 def quoted_lines(text: Column) -> Column:
-    """Depth and text of each line, white space as single spaces; lines without words are left out."""
-    parts = F.transform(
-        F.split(F.coalesce(text, F.lit("")), r"\r\n|[\r\n]"),
+    """Depth and text of each line, white space as single spaces, and the line as written, with its line break."""
+    return F.transform(
+        F.split(F.coalesce(text, F.lit("")), LINE_ENDS),
         lambda line: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", "")).alias("depth"),
             F.trim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), SPACES, " ")).alias("text"),
+            line.alias("written"),
         ),
     )
-    return F.filter(parts, lambda part: part["text"] != "")
 
 
 def _passages(lines: Column) -> Column:
-    """Each line, and the whole text of each depth, in lower case and without repeats."""
-    depths = F.array_distinct(F.transform(lines, lambda line: line["depth"]))
+    """Each line with its place if it is quoted, and the whole text of each depth without a place, in lower case."""
+    worded = F.filter(lines, lambda line: line["text"] != "")
+    depths = F.array_distinct(F.transform(worded, lambda line: line["depth"]))
+
+    def passage(depth: Column, text: Column, place: Column) -> Column:
+        return F.struct(depth.alias("depth"), F.lower(text).alias("text"), place.cast("int").alias("place"))
 
     def whole(depth: Column) -> Column:
-        texts = F.transform(F.filter(lines, lambda line: line["depth"] == depth), lambda line: line["text"])
-        return F.struct(depth.alias("depth"), F.lower(F.array_join(texts, " ")).alias("text"))
+        own = F.filter(lines, lambda line: (line["depth"] == depth) & (line["text"] != ""))
+        return passage(depth, F.array_join(F.transform(own, lambda line: line["text"]), " "), F.lit(None))
+
+    single = F.transform(lines, lambda line, at: passage(line["depth"], line["text"], F.when(line["depth"] > 0, at)))
+    return F.array_distinct(F.concat(F.filter(single, lambda line: line["text"] != ""), F.transform(depths, whole)))
 
-    single = F.transform(lines, lambda line: F.struct(line["depth"].alias("depth"), F.lower(line["text"]).alias("text")))
-    return F.array_distinct(F.concat(single, F.transform(depths, whole)))
+
+def _is_found_quote(line: Column, place: Column) -> Column:
+    """Whether a line is quoted from an original; one without words goes with the others of its depth."""
+    found = (
+        F.array_contains("found_depths", line["depth"])
+        | F.array_contains("found_places", place)
+        | ((line["text"] == "") & F.array_contains("touched_depths", line["depth"]))
+    )
+    return (line["depth"] > 0) & F.coalesce(found, F.lit(False))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -48,8 +64,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ignored.  A passage's original is the first turn of the conversation that
     says it unquoted.  A message answers the latest original, earlier than
     itself, among its passages of depth 1.  Returns one row per row:
-    conv_id, turn, role, text (its own lines), parent_turn (null if it
-    answers none), quoted_lines, depth (of its deepest quote with an earlier
+    conv_id, turn, role, text (as written, without the quotes whose original
+    was found and the empty lines they leave at its ends), parent_turn (null
+    if it answers none), quoted_lines (all lines behind marks), depth (of its deepest quote with an earlier
     original, else 0) and position (from 0 in each conversation, by turn, so
     a reply comes after what it answers).  Null text counts as empty; rows
     without conv_id or turn have no parent; repeated rows each have a position.
@@ -57,24 +74,28 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     rows = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
     numbered, _ = number_rows(rows, "conv_id", "turn", F.xxhash64("role", "lines"), name="row")
     passages = numbered.select("row", "conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("passage")).select(
-        "row", "conv_id", "turn", "passage.depth", F.xxhash64("passage.text").alias("hash"), F.crc32("passage.text").alias("check")
+        "row", "conv_id", "turn", "passage.depth", "passage.place", F.xxhash64("passage.text").alias("hash"), F.crc32("passage.text").alias("check")
     )
     key = ["conv_id", "hash", "check"]
     originals = passages.where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
     found = join_facts(passages.where("depth > 0"), originals, key).where("origin < turn")
     links = found.groupBy("row").agg(
-        F.max(F.when(F.col("depth") == 1, F.col("origin"))).alias("parent_turn"), F.max("depth").alias("depth")
+        F.max(F.when(F.col("depth") == 1, F.col("origin"))).alias("parent_turn"), F.max("depth").alias("depth"),
+        F.collect_set("place").alias("found_places"), F.collect_set("depth").alias("touched_depths"),
+        F.collect_set(F.when(F.col("place").isNull(), F.col("depth"))).alias("found_depths"),
     )
     first = numbered.groupBy(F.col("conv_id").alias("conv")).agg(F.min("row").alias("first"))
     placed = join_facts(numbered, first, F.col("conv_id").eqNullSafe(F.col("conv")))
-    own = F.filter("lines", lambda line: line["depth"] == 0)
+    own = F.filter("lines", lambda line, place: ~_is_found_quote(line, place))
+    text = F.array_join(F.transform(own, lambda line: line["written"]), "")
+    quoted = F.filter("lines", lambda line: (line["depth"] > 0) & (line["text"] != ""))
     return (
         placed.join(links, "row", "left")
         .select(
             "conv_id", "turn", "role",
-            F.array_join(F.transform(own, lambda line: line["text"]), "\n").alias("text"),
+            F.when(F.col("found_places").isNull(), text).otherwise(F.btrim(text, F.lit("\r\n"))).alias("text"),
             "parent_turn",
-            (F.size("lines") - F.size(own)).alias("quoted_lines"),
+            F.size(quoted).alias("quoted_lines"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
             (F.col("row") - F.col("first")).alias("position"),
         )

@@ -168,11 +168,22 @@ def test_quotes_lead_to_their_originals(spark):
     got = sorted((r.position, r.turn, r.text, r.parent_turn, r.depth) for r in found if r.conv_id == 1)
     assert [g[1:] for g in got] == [
         (0, "Where is it?\nI looked\neverywhere.", None, 0), (1, "In the box.", 0, 1), (1, "In the box.", 0, 1),
-        (2, "Thanks!", 1, 2), (3, "Hm", None, 0),
+        (2, "Thanks!", 1, 2), (3, "> never said\nHm", None, 0),
     ]
     assert len(found) == len(rows) and [g[0] for g in got] == list(range(5))
 
 
+def test_own_text_stays_as_written(spark):
+    # Made-up chat: code with indentation, and prompts that look like quotes.
+    code = "Try  this:\r\n\n    def f(x):\n        return  x\n\n>>> f(1)\n1\n"
+    answer = "> Try this:\n>\n\n    if x:\n\n        f(2)\n> from elsewhere\n\n>     return x\n"
+    rows = [(1, 0, "a", code), (1, 1, "b", answer)]
+    found = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: (r.text, r.parent_turn) for r in found.collect()} == {
+        0: (code, None), 1: ("    if x:\n\n        f(2)\n> from elsewhere", 0),
+    }
+
+
 def test_pipeline_packs_what_its_stages_keep(spark):
     docs = read_table(spark, sf_dir("sf0.001"), "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
