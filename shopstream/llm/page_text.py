@@ -45,6 +45,10 @@ ASIDE_NAMES = set(
     " cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related"
     " replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names among these of text by others, which may be longer than the article.
+OTHERS_NAMES = set(
+    "ad ads advert advertisement adverts comment comments disqus promo related replies reply sponsor sponsored".split()
+)
 #: Tags that hold the article by name.
 ARTICLE_TAGS = {"article", "main"}
 #: Neighbours on both sides that smooth a block's score, and how fast their part falls.
@@ -65,20 +69,56 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
-def _set_aside(name: str, given: str, inside: list[tuple[str, int, bool]]) -> bool:
-    if name in ASIDE_TAGS:
-        return True
+def _set_aside(name: str, inside: list[tuple[str, int, bool]]) -> bool:
     if name == "header":
         return not any(tag in ARTICLE_TAGS for tag, _, _ in inside)
+    return name in ASIDE_TAGS and name != "form"
+
+
+def _aside_names(name: str, given: str) -> set[str]:
+    """Names that speak against an element, unless it turns out to hold the article."""
+    if name == "form":
+        return {name}
     if name in ARTICLE_TAGS or name in ("html", "body") or not given:
-        return False
-    return any(ASIDE_NAMES & set(_WORD.findall("".join(found).lower())) for found in _NAMED.findall(given))
+        return set()
+    return ASIDE_NAMES & {word for found in _NAMED.findall(given) for word in _WORD.findall("".join(found).lower())}
+
+
+def _without_asides(blocks: list[Block], tags: dict[int, str], asides: dict[int, bool]) -> list[Block]:
+    """Leave out the blocks in ``asides``, except in those that hold the article.
+
+    Wrappers of whole pages have names such as "has-sidebar" too.  An element
+    holds the article if ``main`` is in it, or more of the text with high
+    scores than in any other and outside of all.  For text by others
+    (``asides`` tells) length says nothing, but a main heading does.
+    """
+    around = [[e for e in b.elements if e in asides] for b in blocks]
+    if not any(around):
+        return blocks
+    holding: set[int] = set()
+    for block, outer in zip(blocks, around):
+        for e in outer:
+            inner = {tags[n] for n in block.elements if n > e}
+            if "main" in inner or (asides[e] and "h1" in inner):
+                holding.add(e)
+    around = [[e for e in outer if e not in holding] for outer in around]
+    own = [(b, outer) for b, outer in zip(blocks, around) if not any(asides[e] for e in outer)]
+    own = own or [(b, outer) for b, outer in zip(blocks, around) if any(tags[e] in ARTICLE_TAGS for e in b.elements)]
+    if own and any(outer for _, outer in own):
+        scores = block_scores([b for b, _ in own])
+        amounts: dict[tuple[int, ...], int] = {(): 0}
+        for (block, outer), score in zip(own, scores):
+            if score >= min(scores.std(), scores.max()):
+                amounts[tuple(outer)] = amounts.get(tuple(outer), 0) + len(block.text)
+        holding.update(max(amounts, key=lambda outer: amounts[outer]))
+    return [b for b, outer in zip(blocks, around) if holding.issuperset(outer)]
 
 
 def text_blocks(html: str) -> tuple[list[Block], dict[int, str]]:
     """The page's blocks of text outside menus, adverts and the like, and the tag of each element by number."""
     open_tags: list[tuple[str, int, bool]] = []  # tag, element number, set aside
     tags: dict[int, str] = {}
+    asides: dict[int, bool] = {}  # element number, whether its text is by others
     blocks: list[Block] = []
     links, fresh, last = 0, True, 0
 
@@ -109,11 +149,13 @@ def text_blocks(html: str) -> tuple[list[Block], dict[int, str]]:
             elif name not in VOID:
                 if open_tags and open_tags[-1][0] in SELF_CLOSING.get(name, ()):
                     open_tags.pop()
-                aside = bool(open_tags and open_tags[-1][2]) or _set_aside(name, found["given"], open_tags)
+                aside = bool(open_tags and open_tags[-1][2]) or _set_aside(name, open_tags)
+                if not aside and (names := _aside_names(name, found["given"])):
+                    asides[len(tags)] = bool(names & OTHERS_NAMES)
                 tags[len(tags)] = name
                 open_tags.append((name, len(tags) - 1, aside))
     add(html[last:])
-    return [b for b in blocks if b.text], tags
+    return _without_asides([b for b in blocks if b.text], tags, asides), tags
 
 
 def block_scores(blocks: list[Block]) -> np.ndarray:

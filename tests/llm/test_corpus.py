@@ -130,6 +130,20 @@ def test_main_text_of_pages():
     assert [page_text.main_text(p) for p in (None, "", "<p", "<nav>x</nav>", "plain")] == ["", "", "<p", "", "plain"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="content-sidebar-wrap"><main>', '<div class="has-sidebar"><article>', '<div id="search-page">', "<form>",
+     '<form id="page"><div class="has-comments"><h1>News</h1>', '<div class="no-ads"><main>'],
+)
+def test_wrappers_named_like_asides_keep_the_article(wrapper):
+    # A made-up page: the article's wrapper has a name that menus and the like have, and comments are longer than it.
+    article = "First, a long paragraph, with commas, and more.\nThe last, again, is longer, and ends here."
+    comments = "<p>I liked it, a lot, really, and so did all of my friends, who read it twice, or more.</p>" * 4
+    body = "".join(f"<p>{line}</p>" for line in article.split("\n"))
+    page = f'<body><p>Shop</p>{wrapper}<div class="text">{body}</div><div class="comments">{comments}</div>'
+    assert page_text.main_text(page).removeprefix("News\n").removeprefix("Shop\n") == article
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 16))
