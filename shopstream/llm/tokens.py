@@ -12,13 +12,17 @@ import tiktoken
 _PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
+#: The vocabulary's special token, which has its own id also where a text spells it out.
+_SPECIAL = {"<|endoftext|>": 50256}
+
+
 @lru_cache(maxsize=2)
 def encoding(path: str | None = None) -> tiktoken.Encoding:
     """Read a rank file once per process; without a path, the 50k byte-level BPE in $TOKENIZER_DIR.
 
-    ``encode_ordinary`` reads a special token that a text spells out as plain text.
+    Encode with ``allowed_special="all"`` to get the ids that the vocabulary's own tokenizer gives.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=_SPECIAL)

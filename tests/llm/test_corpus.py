@@ -82,7 +82,6 @@ def test_packed_pieces_hold_every_token(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack(docs, 128).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.piece)
