@@ -84,9 +84,12 @@ def approx_recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
 
 
 def scoring_work(model: ALSModel, k: int = 10) -> DataFrame:
-    """One row: users, products, and the share of all user-product scores that ``chunked_top_k`` computes."""
+    """One row: users, products, and the share of all user-product scores that ``approx_recommend_top_k`` computes."""
     products = model.itemFactors.count()
-    scored = chunked_top_k(model.userFactors, model.itemFactors, k)
+    if products > BROADCAST_PRODUCTS:
+        scored = model.userFactors.select(F.lit(products).cast("long").alias("scored"))
+    else:
+        scored = chunked_top_k(model.userFactors, model.itemFactors, k)
     pairs = F.nullif(F.count("*") * products, F.lit(0))
     return scored.agg(
         F.count("*").alias("users"),

@@ -274,6 +274,15 @@ def test_chunked_top_k_is_exact_and_stops_early_on_a_larger_catalogue(spark):
         assert len({i.product_id for i in r.recommendations}) == 10
 
 
+def test_work_on_a_large_catalogue_is_told_without_collecting_it(planted_fit, monkeypatch):
+    _, model = planted_fit
+    monkeypatch.setattr(A, "BROADCAST_PRODUCTS", 1)
+    monkeypatch.setattr(A, "chunked_top_k", lambda *args: pytest.fail("collects all factors"))
+    row = A.scoring_work(model).first()
+    assert (row.users, row.products) == (model.userFactors.count(), model.itemFactors.count())
+    assert (row.users_done_early, row.scored_share) == (0, 1.0)
+
+
 def test_model_does_not_depend_on_the_partitions_it_is_fitted_from(spark):
     # Made-up ratings, dealt to few and to many partitions as clusters of different size would.
     rows = [(u, p, float(1 + (u * p) % 3)) for u in range(40) for p in range(30) if (u + p) % 4 == 0]
