@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_events", "event_csv_lines", "redelivered_events", "rec_lines", "user_lookups", "product_catalogue", "documents"]
+TABLES = ["raw_events", "event_csv_lines", "redelivered_events", "rec_lines", "user_lookups", "product_catalogue", "documents", "pages"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
