@@ -28,10 +28,14 @@ from shopstream.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Overlap that links two documents, in hundredths of their union.
 LINK_PERCENT = 80
-#: A shingle that a task meets in this many documents is reported as frequent.
-FREQUENT_IN_TASK = 3
-#: Frequent shingles that go last in the order, at most (9 bytes each to every task); the order decides speed alone.
-FREQUENT_SHINGLES = 1_000_000
+#: Slots that count shingles by the first bits of their hash (one byte each to every task), and slots added up together.
+SLOTS = 1 << 21
+BLOCK_SLOTS = 1 << 12
+SLOT_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
+#: Counts are told apart by this part of a binary digit.
+SIXTHS = 6
+#: Pairs whose shingles a task holds at a time.
+PAIRS_AT_ONCE = 64
 #: Documents that are named to all tasks at most, so that only their rows are shuffled; with more, all rows are.
 BROADCAST_IDS = 1_000_000
 
@@ -48,28 +52,40 @@ def _shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                 yield first + row, rolling(hashes[start:end], end - start, salt=end - start << 8)
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many documents share, with the number of binary digits of their count, by shingle."""
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each hash slot occur, in SIXTHS of binary digits.
+
+    Each task counts all its documents in one table of fixed size, and the
+    tables are added up block by block.  Shingles that share a slot count
+    together, which can only make the order worse, never a result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            sets = [shingles for _, shingles in _shingle_sets(batch.column(0))]
-            found, times = np.unique(np.concatenate(sets or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
-            often = times >= FREQUENT_IN_TASK
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "documents"]
-            )
+            for _, shingles in _shingle_sets(batch.column(0)):
+                table[shingles >> SLOT_SHIFT] += 1
+        yield from _blocks({at: part for at, part in enumerate(table.reshape(-1, BLOCK_SLOTS)) if part.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                part = np.frombuffer(part.as_buffer(), dtype=np.int64)
+                blocks[at] = blocks[at] + part if at in blocks else part
+        yield from _blocks(blocks)
+
+    schema = "block int, counts binary"
+    blocks = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    table = np.zeros((SLOTS // BLOCK_SLOTS, BLOCK_SLOTS), dtype=np.uint8)
+    for row in blocks.toLocalIterator():
+        table[row.block] = SIXTHS * np.log2(np.frombuffer(row.counts, dtype=np.int64) + 1.0)
+    return table.ravel()
 
-    counted = docs.select("text").mapInArrow(count, "shingle long, documents long")
-    top = (
-        counted.groupBy("shingle").agg(F.sum("documents").alias("documents"))
-        .orderBy(F.desc("documents"), "shingle").limit(FREQUENT_SHINGLES)
-    )
-    table = top.toArrow()
-    out = np.zeros(table.num_rows, dtype=[("shingle", np.uint64), ("digits", np.uint8)])
-    out["shingle"] = table["shingle"].to_numpy().view(np.uint64)
-    out["digits"] = np.log2(table["documents"].to_numpy()).astype(np.uint8) + 1
-    return np.sort(out, order="shingle")
+
+def _blocks(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for at, part in blocks.items():
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["block", "counts"])
 
 
 def _digest(shingles: np.ndarray) -> str:
@@ -78,16 +94,16 @@ def _digest(shingles: np.ndarray) -> str:
     return f"{int(np.bitwise_xor.reduce(mix(shingles))):016x}{int(mixed.sum()):016x}"
 
 
-def shingle_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def shingle_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """Each document's shingle count and its first shingles in the common order, with digests of these and of all.
 
     Of n shingles, the prefix has as many as a linked document can lack, and
     one more.
     """
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = docs.sparkSession.sparkContext.broadcast(counts)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = known.value
+        counts = known.value
         for batch in batches:
             ids = batch.column(0)
             rows, sizes, wholes, heads = [], [], [], []
@@ -95,9 +111,7 @@ def shingle_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 n = len(shingles)
                 head = n - -(-n * LINK_PERCENT // 100) + 1
                 wholes.append(_digest(shingles))
-                at = np.minimum(np.searchsorted(often["shingle"], shingles), len(often) - 1) if len(often) else None
-                if at is not None and (hit := often["shingle"][at] == shingles).any():
-                    shingles = shingles[np.argsort(np.where(hit, often["digits"][at], 0), kind="stable")]
+                shingles = shingles[np.argsort(counts[shingles >> SLOT_SHIFT], kind="stable")]
                 rows.append(row)
                 sizes.append(n)
                 heads.append(shingles[:head])
@@ -120,14 +134,16 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs (a, b)`` of doc_ids whose whole texts overlap enough."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (dict(_shingle_sets(batch.column(c))) for c in (2, 3))
-            keep = []
-            for row in one.keys() & two.keys():
-                both = len(np.intersect1d(one[row], two[row], assume_unique=True))
-                if 100 * both >= LINK_PERCENT * (len(one[row]) + len(two[row]) - both):
-                    keep.append(row)
-            yield batch.select(["a", "b"]).take(pa.array(sorted(keep), pa.int64()))
+        for whole in batches:
+            for at in range(0, whole.num_rows, PAIRS_AT_ONCE):
+                batch = whole.slice(at, PAIRS_AT_ONCE)
+                one, two = (dict(_shingle_sets(batch.column(c))) for c in (2, 3))
+                keep = []
+                for row in one.keys() & two.keys():
+                    both = len(np.intersect1d(one[row], two[row], assume_unique=True))
+                    if 100 * both >= LINK_PERCENT * (len(one[row]) + len(two[row]) - both):
+                        keep.append(row)
+                yield batch.select(["a", "b"]).take(pa.array(sorted(keep), pa.int64()))
 
     pairs = cut_lineage(pairs)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -152,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words are linked with nothing.  Rows without a doc_id
     have no component; repeated rows each give a row.
     """
-    prefixes = cut_lineage(shingle_prefixes(docs, frequent_shingles(docs)))
+    prefixes = cut_lineage(shingle_prefixes(docs, shingle_counts(docs)))
     names = prefixes.select("doc_id", "n", "whole", "head")
     members = names
     for key, first_id in (("whole", "set_id"), ("head", "group_id")):

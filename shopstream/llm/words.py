@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed together at most, unless one text alone has more.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True

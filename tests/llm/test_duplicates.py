@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,14 +101,32 @@ def test_near_duplicates_match_brute_force(documents):
     assert {tuple(r) for r in jaccard_join.near_duplicates(documents).collect()} == components(made_up_texts())
 
 
-def test_near_duplicates_that_only_the_first_of_their_group_is_unlike(spark):
-    # No task sees three documents that share a shingle, so none counts as frequent and many prefixes are equal.
+@pytest.mark.parametrize("order", ["by hash", "at random", "common first"])
+def test_near_duplicates_in_any_order_of_shingles(spark, monkeypatch, order):
+    # Without an order by count many prefixes are equal, and the first of a group may be unlike the others.
     starts = [" ".join(f"w{n}x{i}" for i in range(12)) for n in range(40)]
     texts = [f"{start} {end}" for end in ("x y", "p q", "p r") for start in starts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
+    counts = {
+        "by hash": np.zeros(jaccard_join.SLOTS, dtype=np.uint8),
+        "at random": np.random.default_rng(1).integers(0, 256, jaccard_join.SLOTS).astype(np.uint8),
+        "common first": 255 - jaccard_join.shingle_counts(docs),
+    }[order]
+    monkeypatch.setattr(jaccard_join, "shingle_counts", lambda docs: counts)
     assert {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()} == components(texts)
 
 
+def test_a_common_opening_does_not_compare_all_pairs(spark, monkeypatch):
+    # Spread so thinly that no task sees how common the opening is.
+    opening = " ".join(f"o{i}" for i in range(60))
+    texts = [f"{opening} " + " ".join(f"d{n}x{i}" for i in range(40)) for n in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(100, "doc_id")
+    compared, verify = [], jaccard_join.verified_links
+    monkeypatch.setattr(jaccard_join, "verified_links", lambda docs, pairs: compared.append(pairs.count()) or verify(docs, pairs))
+    assert {r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == set(range(300))
+    assert sum(compared) < 1000
+
+
 def test_repeated_passages_match_brute_force(documents):
     got = {(r.doc_id, r.text, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(documents).collect()}
     assert got == without_repeats(made_up_texts())
