@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.rows import join_facts, survivors
+from shopstream.llm.rows import in_small_batches, join_facts, survivors
 from shopstream.llm.words import hash_words, mix, rolling, slices
 from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
@@ -76,7 +76,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         yield from _blocks(blocks)
 
     schema = "block int, counts binary"
-    blocks = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    blocks = in_small_batches(docs).select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
     table = np.zeros((SLOTS // BLOCK_SLOTS, BLOCK_SLOTS), dtype=np.uint8)
     for row in blocks.toLocalIterator():
         table[row.block] = SIXTHS * np.log2(np.frombuffer(row.counts, dtype=np.int64) + 1.0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm import byte_gru
+from shopstream.llm.rows import in_small_batches
 from shopstream.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -28,8 +28,6 @@ BATCH = 4096
 #: Below this mean probability, no language counts as recognised.
 LEAST_SCORE = 0.3
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def held_out(doc_id: Column) -> Column:
     """The fifth of the documents that no model learns from."""
@@ -100,7 +98,7 @@ def predict(docs: DataFrame, languages: list[str], p: dict[str, np.ndarray]) ->
             waiting, size = [], 0
             for row, text in enumerate([*batch.column(at), None]):
                 text = text and text.as_py()
-                if languages and text and _LETTER.search(text):
+                if languages and text and any(map(str.isalpha, text)):
                     waiting.append((row, text))
                     size += len(text)
                 if waiting and (size > WINDOW * BATCH or row == batch.num_rows):
@@ -114,17 +112,23 @@ def predict(docs: DataFrame, languages: list[str], p: dict[str, np.ndarray]) ->
             )
 
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return kept.mapInArrow(label, schema)
+    return in_small_batches(kept).mapInArrow(label, schema)
 
 
 def keep_recognised(docs: DataFrame) -> DataFrame:
     """Drop documents without a recognisable language; fill in the language where it is missing.
 
-    Learns from the labelled documents of ``docs`` itself.
+    Learns from the labelled documents of ``docs`` itself; if these are none,
+    nothing can be judged and all documents stay.  Other columns are kept as
+    they are, whatever their names.
     """
-    judged = predict(docs, *learn(docs.where(~held_out(F.col("doc_id")))))
+    languages, model = learn(docs.where(~held_out(F.col("doc_id"))))
+    if not languages:
+        return docs
+    judged = predict(docs.select("text", F.struct(*docs.columns).alias("row")), languages, model)
     known = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return known.select(*(lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

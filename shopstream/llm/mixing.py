@@ -118,9 +118,11 @@ def draw_mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents drawn for the mixture, each as often as its weight says, with the columns of ``docs``.
 
     A weight of 1.4 gives one row, and a second one for 40 % of the documents.
+    All columns keep their values, whatever their names.
     """
     times = F.ceil(F.col("weight") - _draw(seed)).cast("int")
-    return mix(docs, seed=seed).where("drawn").withColumn("__time", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("__row"))
+    return mix(rows, seed=seed).where("drawn").select("__row", F.explode(F.sequence(F.lit(1), times))).select("__row.*")
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.rows import number_rows
-from shopstream.llm.tokens import encoding
+from shopstream.llm.rows import in_small_batches, number_rows
+from shopstream.llm.tokens import token_ids
 from shopstream.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -43,11 +42,10 @@ def token_pieces(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, vocabulary: str
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(encoding(vocabulary).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], dtype="<u4")
+                ids = np.array([*token_ids(text.as_py() or "", vocabulary), END_OF_TEXT], dtype="<u4")
                 ends = range(len(ids) % tokens or tokens, len(ids) + 1, tokens)
                 for piece, end in enumerate(ends):
                     start = max(0, end - tokens)
@@ -58,7 +56,7 @@ def token_pieces(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, vocabulary: str
                 [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def _best_filling(room: int, sizes: list[int], left: list[int]) -> dict[int, int]:

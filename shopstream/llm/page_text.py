@@ -24,7 +24,8 @@ from shopstream.sources.tables import read_table
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<mute>script|style|template|noscript|iframe|svg|object|title|textarea|select)\b.*?(?:</(?P=mute)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<given>(?:[^>"']++|"[^"]{0,9999}"|'[^']{0,9999}'|["'])*?)>"""
+    # Quotes count only behind "="; every part can match in one way only, also where the page ends inside a tag.
+    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<given>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )

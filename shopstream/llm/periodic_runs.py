@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.rows import in_small_batches
 from shopstream.llm.words import hash_words, mix, rolling, slices
 
 #: Words of a run at least, and how often its period fits at least.
@@ -239,7 +240,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_words", "runs"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         collapse, f"doc_id long, text string, n_words long, runs {RUNS}"
     )
 

@@ -15,6 +15,15 @@ WIDE_SPACES = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 #: Documents that are named to all tasks at most when rows are picked by doc_id; with more, texts are shuffled.
 BROADCAST_IDS = 1_000_000
 
+#: Bytes of rows that a task hands to Python at a time.
+BATCH_BYTES = "8m"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Let the session hand rows to Python in batches of BATCH_BYTES, so that long texts don't pile up in memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
 
 def number_rows(df: DataFrame, *order: str | Column, name: str = "row_number") -> tuple[DataFrame, int]:
     """Number all rows from 0 without gaps in the order of ``order``; also give the row count.
@@ -47,8 +56,9 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: str | list[str] | Column,
 
 
 def survivors(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id occurs in ``kept``, one row for each doc_id, columns unchanged.
+    """The rows of ``docs`` whose doc_id occurs in ``kept``, one row for each doc_id and text, columns unchanged.
 
+    Rows that share a doc_id but not their text are judged together: all stay if one of them does.
     Rows without a doc_id can't be told apart by it: they all stay if ``kept`` has a null, else they all go.
     """
     ids = cut_lineage(kept.select(F.col("doc_id").alias("__kept_id")).distinct())
@@ -59,4 +69,5 @@ def survivors(docs: DataFrame, kept: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return found
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return found.withColumn("__alone", alone).dropDuplicates(["doc_id", "__alone"]).drop("__alone")
+    own = found.withColumns({"__alone": alone, "__text": F.sha2("text", 256)})
+    return own.dropDuplicates(["doc_id", "__text", "__alone"]).drop("__text", "__alone")

@@ -1,6 +1,7 @@
 """Languages, shards, packing, mixing, pages, vectors and quotes, over made-up rows."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -39,10 +40,10 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = spark.createDataFrame([(1, None, "a"), (2, "12 !", "b"), (3, "", "c"), (4, "word", "d")], "doc_id long, text string, score string")
+    docs = spark.createDataFrame([(1, None, "a"), (2, "12 !", "b"), (3, "", "c"), (4, "word", "d"), (5, "½ ² ①", "e")], "doc_id long, text string, score string")
     model = (["de", "en"], byte_gru.new_parameters(2))
     rows = language_id.predict(docs, *model).orderBy("doc_id").collect()
-    assert [r.lang_pred == "und" for r in rows] == [True, True, True, False]
+    assert [r.lang_pred == "und" for r in rows] == [True, True, True, False, True]
     assert {r.lang_pred for r in language_id.predict(docs, [], {}).collect()} == {"und"}
     assert language_id.learn(docs.withColumn("lang", F.lit(None).cast("string"))) == ([], {})
 
@@ -78,7 +79,7 @@ def test_shards_are_even_and_computable(spark):
 
 
 def test_packed_pieces_hold_every_token(spark):
-    texts = [None, "", "a", "Hello  world\n\n x \n", "naïve 12,5 <|endoftext|>", "word " * 3000] + [f"text {n} " * n for n in range(60)]
+    texts = [None, "", "a", "Hello  world\n\n x \n", "naïve 12,5 <|endoftext|>", "word " * 3000, "x" + "\n" * 1_000_000 + "y"] + [f"text {n} " * n for n in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack(docs, 128).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -126,7 +127,16 @@ def test_main_text_of_pages():
     <div class="comments"><p>I liked it, a lot, really.</p></div><form>Mail <input></form><footer>&copy; us</footer>"""
     want = "Title & more\nFirst, a long paragraph, with commas, and more.\nShort.\nThe last, again, is longer, and ends here."
     assert page_text.main_text(page) == want
-    assert [page_text.main_text(p) for p in (None, "", "<p", "<nav>x</nav>", "plain")] == ["", "", "<p", "", "plain"]
+    assert [page_text.main_text(p) for p in (None, "", "<p", "<nav>x</nav>", "plain", "1 < 2")] == ["", "", "", "", "plain", "1 < 2"]
+
+
+def test_tags_of_any_length_leave_no_trace():
+    # Made-up pages: cut off inside a tag with many attributes, and attributes that are long, hold ">" or lack a quote.
+    many = "".join(f""" a{n}="x > y" b{n}='<p>'""" for n in range(1000))
+    pages = [f"<p>One.</p><div{many} c=\"open > ", f"<p>One.<img alt=\"{'a > b ' * 20_000}\"></p>", "<p title=it's>One.</p>", "<p>One.</p><a href='"]
+    began = time.monotonic()
+    assert [page_text.main_text(page) for page in pages] == ["One."] * 4
+    assert time.monotonic() - began < 1
 
 
 @pytest.mark.parametrize(
@@ -197,6 +207,22 @@ def test_own_text_stays_as_written(spark):
     }
 
 
+def test_stages_keep_clean_documents_and_their_columns(spark):
+    # Two texts share an id, and the columns have names that the stages use themselves.
+    texts = [f"text {n} " + " ".join(f"w{n}x{i}" for i in range(30)) for n in range(40)]
+    rows = [(n // 2, text, None, "a", n, f"s{n}") for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens long, score string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        assert sorted(map(tuple, docs.collect()), key=lambda row: row[4]) == rows
+    labelled = docs.withColumn("lang", F.when(F.col("tokens") % 2 == 0, "en"))
+    assert {r.lang for r in corpus_pipeline.recognise_language(spark, labelled, "").collect()} == {"en"}
+    drawn = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert drawn and {tuple(row) for row in drawn} <= set(rows)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), "").count() == 0
+
+
 def test_pipeline_packs_what_its_stages_keep(spark):
     docs = read_table(spark, sf_dir("sf0.001"), "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
