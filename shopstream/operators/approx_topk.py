@@ -9,6 +9,7 @@ longest product can't beat the user's k-th best score.  Lists are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,20 @@ def chunked_top_k(users: DataFrame, products: DataFrame, k: int = 10) -> DataFra
     return users.select("id", "features").mapInPandas(score, schema)
 
 
+def top_k(users: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best products of each user, for factor tables (id, features) of any size.
+
+    A catalogue above BROADCAST_PRODUCTS is scored in slices, whose lists are merged.
+    """
+    slices = -(-2 * products.count() // BROADCAST_PRODUCTS)
+    if slices <= 2:
+        return chunked_top_k(users, products, k).select("user_id", "recommendations")
+    own = F.pmod(F.xxhash64("id"), F.lit(slices))
+    lists = reduce(DataFrame.union, (chunked_top_k(users, products.where(own == n), k) for n in range(slices)))
+    best = F.array_sort(F.flatten(F.collect_list("recommendations")), lambda a, b: F.signum(b["rating"] - a["rating"]).cast("int"))
+    return lists.groupBy("user_id").agg(F.slice(best, 1, k).alias("recommendations"))
+
+
 def approx_recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
     """The ``k`` best products for every user of a fitted model, best first."""
     if model.itemFactors.count() > BROADCAST_PRODUCTS:

@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Ratings in a block of users or of products on average, and the fewest blocks.
+BLOCK_RATINGS = 5_000_000
+LEAST_BLOCKS = 8
+
+
 @dataclass(frozen=True)
 class AlsSettings:
     """Model settings; the defaults are the recommender's production values.
 
-    ``user_blocks`` and ``product_blocks`` say into how many parts the two
-    factor tables fall.  The model depends on them, so they never follow the
-    cluster.  A block and its ratings must fit in a task: take about one
-    user block for each ten million ratings beyond the default's reach.  The
-    catalogue grows little, and top-k lists are scored for each pair of
-    blocks, so few product blocks are best.
+    ``blocks`` says into how many parts the ratings fall on either side.  A
+    task holds one block, so without a value there are LEAST_BLOCKS, or as
+    many as keep an average block at BLOCK_RATINGS ratings.  The model depends
+    on the blocks, which follow the data alone, never the cluster.
     """
 
     rank: int = 32
@@ -35,8 +38,7 @@ class AlsSettings:
     reg_param: float = 0.1
     alpha: float = 20.0
     seed: int = 42
-    user_blocks: int = 16
-    product_blocks: int = 4
+    blocks: int | None = None
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
@@ -44,8 +46,10 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel
 
     The same ratings and settings give the same model on any cluster.
     Held-out pairs whose user or product never occurs in training are
-    dropped when scored.
+    dropped when scored.  ``train`` is read twice, so materialise it if it is
+    costly to compute.
     """
+    blocks = settings.blocks or max(LEAST_BLOCKS, -(-train.count() // BLOCK_RATINGS))
     als = ALS(
         userCol="user_id",
         itemCol="product_id",
@@ -58,8 +62,8 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel
         regParam=settings.reg_param,
         alpha=settings.alpha,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks,
-        numItemBlocks=settings.product_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(train)
 

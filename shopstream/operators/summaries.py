@@ -149,3 +149,26 @@ def hourly_event_counts(clean: DataFrame) -> DataFrame:
     return timed.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
+
+
+def category_tree(clean: DataFrame) -> DataFrame:
+    """Events, purchases and different users in total (level 0) and for each group of one, two and three category levels.
+
+    Columns deeper than the level are null; a missing category is a group of
+    its own on its level.  Rows are first counted per category and user, so
+    the levels are built from these counts and no user is counted twice.
+    """
+    levels = ["cat_l1", "cat_l2", "cat_l3"]
+    bought = F.count_if(F.col("event_type") == "purchase").alias("purchases")
+    counts = clean.groupBy(*levels, "user_id").agg(F.count("*").alias("events"), bought)
+    each = counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+    keys = [F.when(F.col("level") > n, F.col(name)).alias(name) for n, name in enumerate(levels)]
+    users = each.groupBy("level", *keys, "user_id").agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+    # The total has its row even without events.
+    total = clean.sparkSession.range(1).select(
+        F.lit(0).alias("level"), *(F.lit(None).cast("string").alias(name) for name in levels),
+        F.lit(None).cast("long").alias("user_id"), F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("purchases"),
+    )
+    return users.union(total).groupBy("level", *levels).agg(
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.count("user_id").alias("visitors")
+    )

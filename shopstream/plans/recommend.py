@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.cleaning import clean_events
 from shopstream.operators import ratings as RT
 from shopstream.operators.approx_topk import approx_recommend_top_k as chunked_top_k
 from shopstream.operators.approx_topk import scoring_work
 from shopstream.operators import recommender as M
+from shopstream.operators.new_users import recommend_new_users
 from shopstream.plans.events import CLEAN_EVENTS_SQL, clean_raw_events
+from shopstream.plans.landing import csv_event_scan
+from shopstream.session import cut_lineage
 from shopstream.sources.tables import read_table
 
 
@@ -70,7 +74,7 @@ FROM ({DROP_INCOMPLETE_RATINGS_SQL})
 
 def fitted_model(spark: SparkSession, data_dir: str, settings: M.AlsSettings = M.AlsSettings()):
     """The split ratings and a model fitted on their training part."""
-    split = train_test_split(spark, data_dir)
+    split = cut_lineage(train_test_split(spark, data_dir))
     train = split.where(~F.col("is_test")).drop("is_test")
     return split, M.fit_als(train, settings)
 
@@ -117,6 +121,15 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.recommend_for_users(model, users, 10)
 
 
+def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best products for users whom the model doesn't know, counting landed events too."""
+    _, model = fitted_model(spark, data_dir)
+    events = [clean_raw_events(spark, data_dir), clean_events(csv_event_scan(spark, data_dir))]
+    ids = [rows.select("user_id", "product_id") for rows in events]
+    ratings = RT.training_ratings(ids[0].union(ids[1]))
+    return recommend_new_users(ratings, model.userFactors, model.itemFactors, 10)
+
+
 def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best products for every user, leaving out products too weak to reach the list."""
     _, model = fitted_model(spark, data_dir)

@@ -67,7 +67,7 @@ def planted(spark):
 def planted_fit(spark):
     data = planted(spark)
     train = data.where(~F.col("is_test")).drop("is_test")
-    model = M.fit_als(train, M.AlsSettings(rank=8, user_blocks=4, product_blocks=4))
+    model = M.fit_als(train, M.AlsSettings(rank=8, blocks=4))
     return data, model
 
 
