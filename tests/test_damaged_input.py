@@ -1,12 +1,14 @@
 import math
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from shopstream.functions.cleaning import parse_event_time
 from shopstream.operators.stored_recs import parse_stored_lines
-from shopstream.plans import jobs
-from shopstream.sources.csv_events import field_count
+from shopstream.plans import jobs, shop
+from shopstream.schemas import RAW_EVENT_SCHEMA, RAW_FIELDS
+from shopstream.sources.csv_events import field_count, parse_event_lines, read_event_csv
 from shopstream.sources.summaries_io import read_summary_csv, write_summary_csv
 
 
@@ -55,3 +57,27 @@ def test_damaged_lines_go_to_the_quarantine(spark, scratch):
     lists = jobs.load_stored_recommendations(spark, scratch + "/recs", scratch + "/bad").collect()
     assert [(r.user_id, [tuple(i) for i in r.recommendations]) for r in lists] == [("1", [(2, 1.0)])]
     assert [(r.line_no, r.line) for r in spark.read.parquet(scratch + "/bad").collect()] == [(2, lines[1])]
+
+
+def test_lines_with_very_many_fields_give_their_first_nine(spark, scratch):
+    # A deliberately damaged export: one line has 100,000 fields.
+    wide = ",".join(str(n) for n in range(100_000))
+    lines = [",".join(RAW_FIELDS), wide, "a,b"]
+    path = scratch.replace("file:", "")
+    os.makedirs(path)
+    with open(os.path.join(path, "events.csv"), "w") as file:
+        file.write("\n".join(lines))
+    landed = spark.createDataFrame([("events.csv", n, line) for n, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    for rows in (read_event_csv(spark, path), parse_event_lines(landed).select(RAW_FIELDS)):
+        assert [tuple(row) for row in rows.collect()] == [tuple(map(str, range(9))), ("a", "b", *[None] * 7)]
+
+
+def test_a_huge_price_does_not_stop_the_reports(spark, scratch):
+    # Made-up purchases, one with a damaged price.
+    rows = [("2026-03-01 10:00:00 UTC", "purchase", "1", None, None, None, price, "5", "s") for price in ("1e40", "0.10", "0.20")]
+    spark.createDataFrame(rows, RAW_EVENT_SCHEMA).write.parquet(f"{scratch}/raw_events.parquet")
+    spark.createDataFrame([(1, "x", None, None)], "product_id long, name string, category_code string, brand string").write.parquet(
+        f"{scratch}/product_catalogue.parquet"
+    )
+    assert [row.revenue for row in shop.product_performance(spark, scratch).collect()] == [1e40]
+    assert [row.revenue for row in shop.session_funnel(spark, scratch).collect()] == [1e40]

@@ -56,6 +56,15 @@ def test_landing_ingest_restarts_without_loss_or_repeats(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_fresh_checkpoint_at_the_same_path_starts_over(spark, scratch):
+    landing, ckpt = _local(f"{scratch}/landing"), f"{scratch}/ckpt"
+    _land(landing, "events-00000.csv", _rows(5, 30))
+    for table in ("first", "second"):
+        start_landing_ingest(spark, landing, f"{scratch}/{table}", ckpt).awaitTermination()
+        assert read_clean_events(spark, f"{scratch}/{table}").count() == 30
+        os.rename(_local(ckpt), _local(f"{ckpt}-{table}"))
+
+
 def test_batch_stream_and_redelivery_share_one_table(spark, scratch):
     landing, table, ckpt = _local(f"{scratch}/landing"), f"{scratch}/events", f"{scratch}/ckpt"
     base = clean_events(read_table(spark, sf_dir("sf0.001"), "raw_events"))
