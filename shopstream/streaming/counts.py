@@ -105,9 +105,10 @@ def _with_previous(spark: SparkSession, out_path: str, snapshot_path: str | None
     return updates.where(F.col(BATCH_COLUMN) > F.lit(last)).unionByName(snap.select(*updates.columns))
 
 
-def _start(counts: DataFrame, out_path: str, checkpoint_path: str, processing_time: str | None) -> StreamingQuery:
+def start_updates(updates: DataFrame, out_path: str, checkpoint_path: str, processing_time: str | None) -> StreamingQuery:
+    """Write what each micro-batch changes to its own folder; without ``processing_time``, stop when all input is read."""
     writer = (
-        counts.writeStream.outputMode("update")
+        updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(versioned_sink(out_path))
     )
@@ -127,7 +128,7 @@ def start_summary_counts(
     """Start running category, brand and type counts over new raw Parquet files."""
     use_utc(spark)
     raw = raw_parquet_stream(spark, raw_path, max_files_per_trigger)
-    return _start(summary_count_stream(raw), out_path, checkpoint_path, processing_time)
+    return start_updates(summary_count_stream(raw), out_path, checkpoint_path, processing_time)
 
 
 def read_summary_counts(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
@@ -153,7 +154,7 @@ def start_interaction_counts(
     use_utc(spark)
     use_disk_state(spark)
     raw = raw_parquet_stream(spark, raw_path, max_files_per_trigger)
-    return _start(interaction_count_stream(raw), out_path, checkpoint_path, processing_time)
+    return start_updates(interaction_count_stream(raw), out_path, checkpoint_path, processing_time)
 
 
 def read_interaction_ratings(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
@@ -187,7 +188,7 @@ def start_hourly_type_counts(
     """Start hourly event-type counts over new landed CSV files."""
     use_utc(spark)
     clean = clean_events(landing_stream(spark, landing_path, max_files_per_trigger))
-    return _start(hourly_type_count_stream(clean, lateness), out_path, checkpoint_path, processing_time)
+    return start_updates(hourly_type_count_stream(clean, lateness), out_path, checkpoint_path, processing_time)
 
 
 def read_hourly_type_counts(spark: SparkSession, out_path: str, snapshot_path: str | None = None) -> DataFrame:
