@@ -38,8 +38,8 @@ def events_by_type(clean: DataFrame) -> DataFrame:
     return events_by(clean, "event_type")
 
 
-def stacked_summaries(clean: DataFrame, names=SUMMARY_NAMES) -> DataFrame:
-    """All requested summaries in one pass, as (summary, key, events).
+def stacked_summaries(clean: DataFrame, names=SUMMARY_NAMES, by: tuple[str, ...] = ()) -> DataFrame:
+    """All requested summaries in one pass, as (summary, key, events), for each group of the columns ``by``.
 
     Each clean row is unpivoted into one (summary, key) pair per summary and
     counted in a single aggregation, so the table is scanned once and
@@ -47,8 +47,8 @@ def stacked_summaries(clean: DataFrame, names=SUMMARY_NAMES) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(n).alias("summary"), F.col(n).cast("string").alias("key")) for n in names])
     return (
-        clean.select(F.inline(pairs))
-        .groupBy("summary", "key")
+        clean.select(*by, F.inline(pairs))
+        .groupBy(*by, "summary", "key")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 

@@ -7,6 +7,7 @@ everything else from what was written, so no stage re-reads CSV text.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -18,10 +19,11 @@ from shopstream.operators import ratings as RT
 from shopstream.operators import recommender as M
 from shopstream.operators import stored_recs as R
 from shopstream.operators import summaries as S
+from shopstream.operators.stored_sketches import store_days
 from shopstream.schemas import MODEL_LIST
-from shopstream.session import cut_lineage, use_utc
+from shopstream.session import cut_lineage, path_exists, use_utc
 from shopstream.sources.csv_events import read_event_csv, read_with_fallback
-from shopstream.sources.event_table import read_clean_events, replace_dates, write_clean_events
+from shopstream.sources.event_table import date_versions, read_clean_events, replace_dates, write_clean_events
 from shopstream.sources.recs_files import read_rec_files, write_recs_json
 from shopstream.sources.summaries_io import read_summary_csv, write_summary_csv
 
@@ -42,7 +44,11 @@ def write_summaries(clean: DataFrame, summaries_root: str) -> None:
     All three come from one scan and one aggregation of the clean table; the
     aggregated rows (one per distinct key) are kept for the three writes.
     """
-    stacked = S.stacked_summaries(clean).persist()
+    _write_stacked(S.stacked_summaries(clean), summaries_root)
+
+
+def _write_stacked(stacked: DataFrame, summaries_root: str) -> None:
+    stacked = stacked.persist()
     try:
         for key in S.SUMMARY_NAMES:
             one = stacked.where(F.col("summary") == key).select(F.col("key").alias(key), "events")
@@ -68,6 +74,32 @@ def ingest_clean_job(
     return written
 
 
+def refresh_summaries(spark: SparkSession, table_path: str, counts_path: str, summaries_root: str) -> list[str | None]:
+    """Bring the written summaries up to date after any change of the event table.
+
+    Counts are stored per date in ``counts_path``, with the version of the
+    date's files that they come from.  Only dates whose version changed are
+    counted again, so it doesn't matter which job or stream changed them, and
+    a refresh that was stopped is simply repeated.  Returns these dates.
+    """
+    use_utc(spark)
+    versions = date_versions(spark, table_path)
+    known: dict[str | None, str] = {}
+    if path_exists(spark, counts_path):
+        rows = spark.read.parquet(counts_path).select(F.col("date").cast("string"), "version").distinct().collect()
+        known = {row.date: row.version for row in rows}
+    changed = [date for date, version in versions.items() if known.get(date) != version]
+    if changed:
+        marks = spark.createDataFrame([(date, versions[date]) for date in changed], "day string, version string")
+        dates = F.col("date").isin([dt.date.fromisoformat(date) for date in changed if date])
+        events = read_clean_events(spark, table_path).where(dates | F.col("date").isNull() if None in changed else dates)
+        counts = S.stacked_summaries(events, by=("date",))
+        store_days(counts.join(F.broadcast(marks), F.col("date").cast("string").eqNullSafe(F.col("day"))).drop("day"), counts_path)
+    total = spark.read.parquet(counts_path).groupBy("summary", "key").agg(F.sum("events").alias("events"))
+    _write_stacked(total, summaries_root)
+    return changed
+
+
 def ingest_landing(spark: SparkSession, landing_path: str, table_path: str) -> DataFrame:
     """Ingest every landed CSV file into the clean table; returns it read back."""
     use_utc(spark)
