@@ -16,6 +16,7 @@ from shopstream.operators.approx_topk import approx_recommend_top_k as chunked_t
 from shopstream.operators.approx_topk import scoring_work
 from shopstream.operators import recommender as M
 from shopstream.operators.new_users import recommend_new_users
+from shopstream.operators.tuning import compare_settings
 from shopstream.plans.events import CLEAN_EVENTS_SQL, clean_raw_events
 from shopstream.plans.landing import csv_event_scan
 from shopstream.session import cut_lineage
@@ -121,6 +122,12 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.recommend_for_users(model, users, 10)
 
 
+def recommender_tuning(spark: SparkSession, data_dir: str, first_future_day: str = "2026-04-24") -> DataFrame:
+    """How well each candidate setting, fitted on the days before, foresees the events from a day on."""
+    future = F.col("event_ts") >= F.lit(first_future_day).cast("timestamp")
+    return compare_settings(clean_raw_events(spark, data_dir), future)
+
+
 def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best products for users whom the model doesn't know, counting landed events too."""
     _, model = fitted_model(spark, data_dir)
