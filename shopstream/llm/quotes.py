@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.rows import SPACES, join_facts, number_rows
+from shopstream.session import cut_lineage
 
 #: The marks at the start of a quoted line.
 MARKS = r"^(?:[ \t]*>)+"
@@ -71,32 +72,43 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     a reply comes after what it answers).  Null text counts as empty; rows
     without conv_id or turn have no parent; repeated rows each have a position.
     """
-    rows = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
-    numbered, _ = number_rows(rows, "conv_id", "turn", F.xxhash64("role", "lines"), name="row")
-    passages = numbered.select("row", "conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("passage")).select(
-        "row", "conv_id", "turn", "passage.depth", "passage.place", F.xxhash64("passage.text").alias("hash"), F.crc32("passage.text").alias("check")
-    )
-    key = ["conv_id", "hash", "check"]
-    originals = passages.where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
-    found = join_facts(passages.where("depth > 0"), originals, key).where("origin < turn")
+    # Texts are written once with an id for each row; after that only keys and hashes move, until texts meet their links.
+    texts = messages.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row"))
+    rows = cut_lineage(texts)
+    key = ["hash", "check"]
+
+    def passages(of: DataFrame) -> DataFrame:
+        """One row per passage, with hashes of its conversation and text."""
+        lines = of.where("conv_id is not null").withColumn("lines", quoted_lines(F.col("text")))
+        single = lines.select("row", "conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("passage"))
+        hashes = F.xxhash64("conv_id", "passage.text").alias("hash"), F.crc32("passage.text").alias("check")
+        return single.select("row", "turn", "passage.depth", "passage.place", *hashes)
+
+    originals = passages(rows).where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
+    quoted = passages(rows.where(F.contains("text", F.lit(">")))).where("depth > 0")
+    found = join_facts(quoted, originals, key).where("origin < turn")
     links = found.groupBy("row").agg(
         F.max(F.when(F.col("depth") == 1, F.col("origin"))).alias("parent_turn"), F.max("depth").alias("depth"),
         F.collect_set("place").alias("found_places"), F.collect_set("depth").alias("touched_depths"),
         F.collect_set(F.when(F.col("place").isNull(), F.col("depth"))).alias("found_depths"),
     )
-    first = numbered.groupBy(F.col("conv_id").alias("conv")).agg(F.min("row").alias("first"))
+    keys = rows.select("row", "conv_id", "turn", F.xxhash64("role", "text").alias("mark"))
+    numbered, _ = number_rows(keys, "conv_id", "turn", "mark", "row", name="number")
+    first = numbered.groupBy(F.col("conv_id").alias("conv")).agg(F.min("number").alias("first"))
     placed = join_facts(numbered, first, F.col("conv_id").eqNullSafe(F.col("conv")))
+    facts = placed.select("row", (F.col("number") - F.col("first")).alias("position")).join(links, "row", "left")
     own = F.filter("lines", lambda line, place: ~_is_found_quote(line, place))
     text = F.array_join(F.transform(own, lambda line: line["written"]), "")
-    quoted = F.filter("lines", lambda line: (line["depth"] > 0) & (line["text"] != ""))
+    behind_marks = F.filter("lines", lambda line: (line["depth"] > 0) & (line["text"] != ""))
     return (
-        placed.join(links, "row", "left")
+        rows.join(facts, "row")
+        .withColumn("lines", quoted_lines(F.col("text")))
         .select(
             "conv_id", "turn", "role",
             F.when(F.col("found_places").isNull(), text).otherwise(F.btrim(text, F.lit("\r\n"))).alias("text"),
             "parent_turn",
-            F.size(quoted).alias("quoted_lines"),
+            F.size(behind_marks).alias("quoted_lines"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
-            (F.col("row") - F.col("first")).alias("position"),
+            "position",
         )
     )
