@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.rows import SPACES, join_facts, number_rows
+from shopstream.llm.rows import WIDE_SPACES, join_facts, number_rows
 from shopstream.session import cut_lineage
 
 #: The marks at the start of a quoted line.
@@ -22,12 +22,18 @@ LINE_ENDS = r"(?<=\n)|(?<=\r)(?!\n)"
 
 def quoted_lines(text: Column) -> Column:
     """Depth and text of each line, white space as single spaces, and the line as written, with its line break."""
-    return F.transform(
+    marked = F.transform(
         F.split(F.coalesce(text, F.lit("")), LINE_ENDS),
+        lambda line: F.struct(line.alias("written"), F.regexp_extract(line, MARKS, 0).alias("marks")),
+    )
+    return F.transform(
+        marked,
         lambda line: F.struct(
-            F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", "")).alias("depth"),
-            F.trim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), SPACES, " ")).alias("text"),
-            line.alias("written"),
+            F.length(F.translate(line["marks"], " \t", "")).alias("depth"),
+            F.trim(
+                F.regexp_replace(F.substr(line["written"], F.length(line["marks"]) + 1), WIDE_SPACES, " ")
+            ).alias("text"),
+            line["written"].alias("written"),
         ),
     )
 
@@ -77,16 +83,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     rows = cut_lineage(texts)
     key = ["hash", "check"]
 
-    def passages(of: DataFrame) -> DataFrame:
-        """One row per passage, with hashes of its conversation and text."""
-        lines = of.where("conv_id is not null").withColumn("lines", quoted_lines(F.col("text")))
-        single = lines.select("row", "conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("passage"))
-        hashes = F.xxhash64("conv_id", "passage.text").alias("hash"), F.crc32("passage.text").alias("check")
-        return single.select("row", "turn", "passage.depth", "passage.place", *hashes)
-
-    originals = passages(rows).where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
-    quoted = passages(rows.where(F.contains("text", F.lit(">")))).where("depth > 0")
-    found = join_facts(quoted, originals, key).where("origin < turn")
+    # Lines are split once for both sides of the join.
+    lines = rows.where("conv_id is not null").withColumn("lines", quoted_lines(F.col("text")))
+    single = lines.select("row", "conv_id", "turn", F.explode(_passages(F.col("lines"))).alias("passage"))
+    hashes = F.xxhash64("conv_id", "passage.text").alias("hash"), F.crc32("passage.text").alias("check")
+    passages = cut_lineage(single.select("row", "turn", "passage.depth", "passage.place", *hashes))
+    originals = passages.where("depth = 0").groupBy(*key).agg(F.min("turn").alias("origin"))
+    found = join_facts(passages.where("depth > 0"), originals, key).where("origin < turn")
     links = found.groupBy("row").agg(
         F.max(F.when(F.col("depth") == 1, F.col("origin"))).alias("parent_turn"), F.max("depth").alias("depth"),
         F.collect_set("place").alias("found_places"), F.collect_set("depth").alias("touched_depths"),
