@@ -138,9 +138,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     copies go, the first included; a passage may also repeat within one
     document.  Returns doc_id, text (the words that stay, joined by one
     space), n_words and n_removed.  Null and empty texts have no words.  Rows
-    without a doc_id keep all their words.  ``window`` is SEED_WORDS at least.
+    without a doc_id keep all their words; rows that share one are documents
+    of their own.  ``window`` is SEED_WORDS at least.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _remove_by_id(texts, window)
+    rows = cut_lineage(texts.withColumn("row", F.monotonically_increasing_id()))
+    left = _remove_by_id(rows.select(F.when(F.col("doc_id").isNotNull(), F.col("row")).alias("doc_id"), "text"), window)
+    ids = rows.where("doc_id is not null").select("row", F.col("doc_id").alias("id"))
+    return left.join(ids, F.col("doc_id") == F.col("row"), "left").select(F.col("id").alias("doc_id"), "text", "n_words", "n_removed")
+
+
+def _remove_by_id(texts: DataFrame, window: int) -> DataFrame:
+    """Remove repeated passages from ``texts (doc_id, text)``, where no doc_id but null occurs twice."""
     found = stretches(texts.where("doc_id is not null"), window)
     seeds = found.groupBy("seed").agg(
         F.count("*").alias("times"), F.max("repeats").alias("own"), (F.min("digest") != F.max("digest")).alias("mixed")

@@ -60,3 +60,11 @@ def test_columns_named_like_results_do_no_harm(spark):
         kept = operator(wide).orderBy("doc_id").collect()
         assert [r.doc_id for r in kept] == [1, 3] and all(r[name] == "own" for r in kept for name in names)
     assert packing.pack(wide).count() == 3 and repeated_passages.remove_repeats(wide).count() == 3
+
+
+def test_rows_that_share_an_id_lose_their_own_repeats_only(spark):
+    # Made-up texts: the first and the last share a passage, the second has the first one's doc_id.
+    shared, other = (" ".join(f"{name}{n}" for n in range(40)) for name in "ab")
+    rows = [(1, f"x {shared}"), (1, other), (2, f"{shared} y"), (None, shared)]
+    left = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in left} == {(1, "x", 40), (1, other, 0), (2, "y", 40), (None, shared, 0)}
