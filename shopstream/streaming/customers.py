@@ -1,21 +1,21 @@
 """Follow each customer through the event stream: carts left behind, and visits by pauses in activity.
 
-Both keep their own state per user, for as long as the stream lives: however
-late a row comes, it counts as if it had come in time.  Tasks first combine
-the rows of a user that they hold, so that a very active user sends few rows
-to its state.  Each micro-batch writes what changed to a folder of its own,
+Both keep their state for as long as the stream lives: however late a row
+comes, it counts as if it had come in time.  Carts have state per user, visits
+per user and half-hour, so that a row changes little of it.  Tasks first
+combine the rows of a user that they hold, so that a very active user sends
+few rows to its state.  Each micro-batch writes what changed to a folder of its own,
 like the running counts, and readers take the latest version of each row.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -92,59 +92,6 @@ class CartKeeper(StatefulProcessor):
         pass
 
 
-def _visit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each user's activity within a batch that no long pause interrupts."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        user, at, product = (_numbers(batch, name) for name in ("user_id", "at", "product_id"))
-        order = np.lexsort((at, user))
-        user, at, product = user[order], at[order], product[order]
-        listed = batch.column("product_id").is_valid().to_numpy(zero_copy_only=False)[order]
-        begins = np.concatenate([[True], (user[1:] != user[:-1]) | (np.diff(at) > PAUSE)])
-        first = np.flatnonzero(begins)
-        ends = np.append(first[1:], len(user))
-        met = np.unique(np.stack([np.cumsum(begins) - 1, product], axis=1)[listed], axis=0)
-        bounds = np.searchsorted(met[:, 0], np.arange(len(first) + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, (user[first], at[first], at[ends - 1], ends - first)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(met[:, 1]))],
-            names=["user_id", "first", "last", "events", "products"],
-        )
-
-
-class VisitKeeper(StatefulProcessor):
-    """A user's visits by their first moment; what comes between two visits may join them."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.visits = handle.getMapState("visits", "first bigint", "last bigint, events bigint, products array<bigint>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = {first: (last, events, set(products)) for (first,), (last, events, products) in self.visits.iterator()}
-        parts = defaultdict(list, {first: [visit] for first, visit in known.items()})
-        for row in rows:
-            parts[row.first].append((row.last, row.events, set(row.products)))
-        joined: dict[int, tuple[int, int, set]] = {}
-        now = None
-        for first in sorted(parts):
-            for last, events, products in parts[first]:
-                if now is None or first - joined[now][0] > PAUSE:
-                    now, joined[first] = first, (last, events, products)
-                else:
-                    end, so_far, met = joined[now]
-                    joined[now] = max(end, last), so_far + events, met | products
-        for first in known.keys() - joined.keys():
-            self.visits.removeKey((first,))
-            yield Row(user_id=key[0], first=first, last=first, events=0, products=0)
-        for first, visit in joined.items():
-            if known.get(first) != visit:
-                last, events, products = visit
-                self.visits.updateValue((first,), (last, events, sorted(products)))
-                yield Row(user_id=key[0], first=first, last=last, events=events, products=len(products))
-
-    def close(self) -> None:
-        pass
-
-
 def _timed_rows(spark: SparkSession, raw_path: str, max_files_per_trigger: int | None, *more: Column) -> DataFrame:
     clean = clean_events(raw_parquet_stream(spark, raw_path, max_files_per_trigger))
     timed = clean.where("event_ts is not null and user_id is not null")
@@ -187,19 +134,27 @@ def start_visits(
     """Start to build visits, cut at pauses of over 30 minutes, over new raw Parquet files."""
     use_utc(spark)
     use_disk_state(spark)
-    parts = _timed_rows(spark, raw_path, max_files_per_trigger).mapInArrow(
-        _visit_parts, "user_id long, first long, last long, events long, products array<long>"
-    )
-    visits = parts.groupBy("user_id").transformWithState(
-        VisitKeeper(), "user_id long, first long, last long, events long, products long", "Update", "None"
+    # Rows of one half-hour of the clock are never more than a pause apart, so a visit consists of whole half-hours.
+    slot = (F.col("at") - F.pmod("at", F.lit(PAUSE))).alias("slot")
+    slots = _timed_rows(spark, raw_path, max_files_per_trigger).groupBy("user_id", slot).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("events"), F.collect_set("product_id").alias("products")
     )
-    return start_updates(visits, out_path, checkpoint_path, processing_time)
+    return start_updates(slots, out_path, checkpoint_path, processing_time)
 
 
 def read_visits(spark: SparkSession, out_path: str) -> DataFrame:
     """Every visit so far: user_id, start_ts, end_ts, events and different products."""
-    updates = spark.read.parquet(out_path).withColumn("visit", F.struct("last", "events", "products"))
-    visits = updates.groupBy("user_id", "first").agg(F.max_by("visit", "batch").alias("visit")).where("visit.events > 0")
+    updates = spark.read.parquet(out_path).withColumn("latest", F.struct("first", "last", "events", "products"))
+    slots = updates.groupBy("user_id", "slot").agg(F.max_by("latest", "batch").alias("latest")).select("user_id", "latest.*")
+    by_time = Window.partitionBy("user_id").orderBy("first")
+    begins = F.when(F.col("first") - F.lag("last", 1).over(by_time) <= PAUSE, None).otherwise(F.col("first"))
+    slots = slots.withColumn("begins", begins).withColumn("start", F.last("begins", ignorenulls=True).over(by_time))
+    met = slots.select("user_id", "start", "last", "events", F.posexplode_outer("products").alias("place", "product_id"))
+    visits = met.groupBy("user_id", "start").agg(
+        F.max("last").alias("last"),
+        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("events"))).alias("events"),
+        F.count_distinct("product_id").alias("products"),
+    )
     return visits.select(
-        "user_id", F.timestamp_micros("first").alias("start_ts"), F.timestamp_micros("visit.last").alias("end_ts"), "visit.events", "visit.products"
+        "user_id", F.timestamp_micros("start").alias("start_ts"), F.timestamp_micros("last").alias("end_ts"), "events", "products"
     )

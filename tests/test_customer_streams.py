@@ -56,3 +56,13 @@ def test_visits(spark, scratch):
         want[-1][4] |= {product} - {None}
     found = S.read_visits(spark, run_in_parts(spark, scratch, S.start_visits)).collect()
     assert sorted(tuple(row) for row in found) == [(*visit[:4], len(visit[4])) for visit in want]
+
+
+def test_a_late_row_changes_its_half_hour_alone(spark, scratch):
+    at = [START + dt.timedelta(minutes=m) for m in (1, 61, 31)]
+    for moment in at:
+        rows = as_raw([(moment, "view", 7, 1)])
+        spark.createDataFrame(rows, RAW_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+        S.start_visits(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert [row["count"] for row in spark.read.parquet(f"{scratch}/out").groupBy("batch").count().collect()] == [1, 1, 1]
+    assert [tuple(row) for row in S.read_visits(spark, f"{scratch}/out").collect()] == [(1, at[0], at[1], 3, 1)]
