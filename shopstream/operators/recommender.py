@@ -17,6 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.approx_topk import top_k
 
 #: Ratings in a block of users or of products on average, and the fewest blocks.
 BLOCK_RATINGS = 5_000_000
@@ -108,11 +109,11 @@ def hit_share(held_out: DataFrame, lists: DataFrame) -> DataFrame:
 def recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
     """The ``k`` best-scoring products for every user, best first.
 
-    Already-seen products are allowed.  MLlib scores user blocks against
-    product blocks with BLAS and keeps a bounded top-k per user, so the full
-    user x product score matrix is never materialised as rows.
+    Already-seen products are allowed.  Every list is exact, but products too
+    weak to reach it aren't scored, and the full user x product score matrix is
+    never materialised as rows.
     """
-    return model.recommendForAllUsers(k).select("user_id", "recommendations")
+    return top_k(model.userFactors, model.itemFactors, k)
 
 
 def recommend_for_users(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:

@@ -118,6 +118,12 @@ def test_top_k_matches_brute_force(planted_fit):
         assert np.allclose(got, np.sort(scores)[::-1][:10], rtol=1e-5, atol=1e-6)
 
 
+def test_top_k_joins_no_users_with_all_products(planted_fit):
+    _, model = planted_fit
+    plan = M.recommend_top_k(model, 10)._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def test_k_above_catalogue_returns_whole_catalogue(planted_fit):
     _, model = planted_fit
     assert all(len(r.recommendations) == 40 for r in M.recommend_top_k(model, 100).collect())
