@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.approx_topk import top_k
 from shopstream.operators.recommender import AlsSettings
+from shopstream.session import cut_lineage
 
 #: Gradients below this share of the largest target count as zero.
 TOLERANCE = 1e-10
@@ -104,4 +105,4 @@ def recommend_new_users(
     listed.  Returns user_id and recommendations.
     """
     new = ratings.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    return top_k(user_factors(new, products, settings), products, k)
+    return top_k(cut_lineage(user_factors(new, products, settings)), products, k)
