@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shopstream.session import cut_lineage
 
 #: Rank and confidence weight of each candidate.
 CANDIDATES = ((16, 1), (16, 20), (32, 1), (32, 20))
+#: Candidates fitted side by side, since the few tasks of one fit don't keep a cluster busy.
+FITS_AT_ONCE = 2
 
 
 def _scored(share: DataFrame, rank: int | None, alpha: int | None) -> DataFrame:
@@ -44,8 +48,13 @@ def compare_settings(
     listed = pairs.join(F.broadcast(best.select("product_id", F.lit(1).alias("hit"))), "product_id", "left")
     share = F.count("hit") / F.nullif(F.count("*"), F.lit(0))
     rows = [_scored(listed.agg(F.count("*").alias("pairs"), F.count("hit").alias("hits"), share.alias("hit_share")), None, None)]
-    for rank, alpha in candidates:
+
+    def fit_and_score(candidate: tuple[int, int]) -> DataFrame:
+        rank, alpha = candidate
         model = M.fit_als(past, replace(settings, rank=rank, alpha=float(alpha)))
-        rows.append(_scored(M.hit_share(pairs, approx_recommend_top_k(model, k)), rank, alpha))
+        return _scored(M.hit_share(pairs, approx_recommend_top_k(model, k)), rank, alpha)
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        rows += pool.map(inheritable_thread_target(clean.sparkSession)(fit_and_score), candidates, chunksize=1)
     place = F.row_number().over(Window.orderBy(F.isnull("rank"), F.desc("hits"), "rank", "alpha"))  # over a handful of rows
     return reduce(DataFrame.union, rows).withColumn("chosen", F.col("rank").isNotNull() & (place == 1))

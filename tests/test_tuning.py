@@ -1,6 +1,7 @@
 """Hits of each candidate against lists of a model fitted anew, and of the bestsellers against a count."""
 
 from collections import Counter
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -27,3 +28,19 @@ def test_hits_of_candidates_and_bestsellers(spark):
     assert abs(found[4, 1].hits - sum(product in lists[user] for user, product in pairs)) <= 2  # near-ties may swap
     chosen = [r for r in found.values() if r.chosen]
     assert len(chosen) == 1 and chosen[0].rank and chosen[0].hits == max(r.hits for r in found.values() if r.rank)
+
+
+def test_candidates_are_fitted_side_by_side(spark, monkeypatch):
+    """Each fit waits until another one begins, which never happens if they run one after the other."""
+    both, fit = Barrier(2, timeout=60), M.fit_als
+
+    def fit_together(*args):
+        both.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit_als", fit_together)
+    rows = [(day, user, product) for day in (1, 2) for user in range(4) for product in range(user + 1)]
+    clean = spark.createDataFrame(rows, "event_ts int, user_id long, product_id long")
+    found = compare_settings(clean, F.col("event_ts") == 2, [(2, 1), (2, 20)], 4, M.AlsSettings(max_iter=1)).collect()
+    assert len(found) == 3
+    assert {(r.rank, r.alpha, r.pairs, r.hits) for r in found} == {(None, None, 10, 10), (2, 1, 10, 10), (2, 20, 10, 10)}
