Abandoned carts: keep carts and purchases as aggregated streaming state instead of in Python

Symptom: abandoned_carts spent 1,494 CPU seconds per GB of input, 910 of them in Python, on 1,928,271 events.
Evidence: The slowest stages ran a Python state processor, which fetched and rewrote each user's days row by row; a task's largest share was waiting for it.
Fix: The stream keeps each different cart and purchase in a built-in aggregation, and read_abandoned_carts finds the next purchase with a window per user and day. A stream that was started earlier needs a new checkpoint and output folder.
Effect: at 1 GB of input CPU 2612 -> 1296 s, shuffle 2.29 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.30 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10008 -> 3492 s, shuffle 13.65 -> 14.02 GB, spill 22.65 -> 22.65 GB, read 7.81 -> 7.93 GB, longest task 52 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2641 -> 1108 s, shuffle 2.25 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.27 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,23 +1,18 @@
 """Follow each customer through the event stream: carts left behind, and visits by pauses in activity.
 
 Both keep their state for as long as the stream lives: however late a row
-comes, it counts as if it had come in time.  Carts have state per user, visits
-per user and half-hour, so that a row changes little of it.  Tasks first
-combine the rows of a user that they hold, so that a very active user sends
+comes, it counts as if it had come in time.  State is kept per cart and
+purchase, and per user and half-hour, so that a row changes little of it.
+Tasks first combine the rows that they hold, so that a very active user sends
 few rows to its state.  Each micro-batch writes what changed to a folder of its own,
 like the running counts, and readers take the latest version of each row.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.cleaning import clean_events
 from shopstream.session import use_utc
@@ -27,70 +22,6 @@ from shopstream.streaming.counts import raw_parquet_stream, read_running_counts,
 DAY = 24 * 3600 * 1_000_000
 PAUSE = 30 * 60 * 1_000_000
 
-CART, PURCHASE, OTHER = 1, 2, 0
-
-
-def _numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).fill_null(0).to_numpy(zero_copy_only=False)
-
-
-def _cart_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different carts and purchases of each batch, and its latest time in a row without a user."""
-    for batch in batches:
-        if batch.num_rows:
-            rows = np.stack([_numbers(batch, name) for name in ("user_id", "kind", "product_id", "at")], axis=1)
-            last = [0, OTHER, 0, rows[:, 3].max()]
-            rows = np.concatenate([np.unique(rows[rows[:, 1] != OTHER], axis=0), [last]])
-            users = pa.array(rows[:, 0], mask=rows[:, 1] == OTHER)
-            yield pa.RecordBatch.from_arrays([users, *map(pa.array, rows[:, 1:].T)], names=["user_id", "kind", "product_id", "at"])
-
-
-class CartKeeper(StatefulProcessor):
-    """A user's carts and purchases by day; a purchase decides the carts of its own day and of the day before."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        carts = "carts array<struct<product_id:bigint,at:bigint,bought:boolean>>"
-        self.days = handle.getMapState("days", "day bigint", f"{carts}, purchases array<bigint>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0] is None:
-            yield Row(user_id=None, product_id=None, at=max(row.at for row in rows), bought=False)
-            return
-        days: dict[int, tuple[dict, set]] = {}
-
-        def held(day: int) -> tuple[dict, set]:
-            if day not in days:
-                carts, purchases = self.days.getValue((day,)) or ([], [])
-                days[day] = {(product, at): bought for product, at, bought in carts}, set(purchases)
-            return days[day]
-
-        open_days, changed = set(), set()
-        for row in rows:
-            carts, purchases = held(row.at // DAY)
-            open_days.add(row.at // DAY)
-            changed.add(row.at // DAY)
-            if row.kind == CART:
-                carts.setdefault((row.product_id, row.at), None)
-            else:
-                purchases.add(row.at)
-                open_days.add(row.at // DAY - 1)
-        for day in open_days:
-            carts = held(day)[0]
-            times = sorted(held(day)[1] | held(day + 1)[1])
-            for (product, at), before in carts.items():
-                place = bisect_left(times, at)
-                bought = place < len(times) and times[place] <= at + DAY
-                if bought != before:
-                    carts[product, at] = bought
-                    changed.add(day)
-                    yield Row(user_id=key[0], product_id=product, at=at, bought=bought)
-        for day in changed:
-            carts, purchases = days[day]
-            self.days.updateValue((day,), ([(*cart, bought) for cart, bought in carts.items()], sorted(purchases)))
-
-    def close(self) -> None:
-        pass
-
 
 def _timed_rows(spark: SparkSession, raw_path: str, max_files_per_trigger: int | None, *more: Column) -> DataFrame:
     clean = clean_events(raw_parquet_stream(spark, raw_path, max_files_per_trigger))
@@ -105,13 +36,14 @@ def start_abandoned_carts(
     """Start to follow carts and purchases over new raw Parquet files."""
     use_utc(spark)
     use_disk_state(spark)
-    listed = (F.col("event_type") == "cart") & F.col("product_id").isNotNull()
-    kind = F.when(listed, CART).when(F.col("event_type") == "purchase", PURCHASE).otherwise(OTHER).cast("long").alias("kind")
-    product = F.when(F.col("kind") == CART, F.col("product_id")).alias("product_id")
-    rows = _timed_rows(spark, raw_path, max_files_per_trigger, kind).select("user_id", "kind", product, "at")
-    carts = rows.mapInArrow(_cart_rows, "user_id long, kind long, product_id long, at long").groupBy("user_id").transformWithState(
-        CartKeeper(), "user_id long, product_id long, at long, bought boolean", "Update", "None"
-    )
+    purchase = F.col("event_type") == "purchase"
+    listed = F.when(F.col("event_type") == "cart", F.col("product_id")).alias("listed")
+    rows = _timed_rows(spark, raw_path, max_files_per_trigger, purchase.alias("purchase"), listed)
+    # Each different cart and purchase is a group, and all other rows are one: they only tell how late it is.
+    followed = F.col("purchase") | F.col("listed").isNotNull()
+    carts = rows.groupBy(
+        F.when(followed, F.col("user_id")).alias("user_id"), F.col("listed").alias("product_id"), F.when(followed, F.col("at")).alias("moment")
+    ).agg(F.max("at").alias("at"), F.max("purchase").alias("purchase")).drop("moment")
     return start_updates(carts, out_path, checkpoint_path, processing_time)
 
 
@@ -121,9 +53,15 @@ def read_abandoned_carts(spark: SparkSession, out_path: str) -> DataFrame:
     Carts less than a day older than the latest event are undecided and not
     listed.  A late purchase takes back carts that were listed before.
     """
-    carts = read_running_counts(spark, out_path, ["user_id", "product_id", "at"], "bought")
-    latest = spark.read.parquet(out_path).where("user_id is null").agg(F.max("at")).first()[0]
-    left = carts.where("user_id is not null and not bought").where(F.col("at") + DAY <= F.lit(latest))
+    latest = spark.read.parquet(out_path).agg(F.max("at")).first()[0]
+    rows = read_running_counts(spark, out_path, ["user_id", "product_id", "at"], "purchase").where("user_id is not null")
+    # A purchase decides the carts of its own day and of the day before, so a user's days are looked at apart.
+    day = F.col("at") - F.pmod("at", F.lit(DAY))
+    days = F.when(F.col("purchase"), F.array(day, day - DAY)).otherwise(F.array(day))
+    from_then_on = Window.partitionBy("user_id", "day").orderBy(F.desc("at"))
+    bought = F.min(F.when(F.col("purchase"), F.col("at"))).over(from_then_on)
+    carts = rows.withColumn("day", F.explode(days)).withColumn("bought", bought).where("not purchase")
+    left = carts.where((F.col("at") + DAY <= F.lit(latest)) & (F.col("bought").isNull() | (F.col("bought") > F.col("at") + DAY)))
     return left.select("user_id", "product_id", F.timestamp_micros("at").alias("cart_ts"))
 
 

@@ -1,6 +1,8 @@
 """Carts and visits from a stream with late and repeated rows and restarts, against plain loops."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 
 from shopstream.schemas import RAW_EVENT_SCHEMA
@@ -46,6 +48,28 @@ def test_abandoned_carts(spark, scratch):
     assert want and len(found) == len(want) and {tuple(row) for row in found} == want
 
 
+def test_carts_are_followed_without_python_and_decided_to_the_second(spark, scratch):
+    day, second, old = dt.timedelta(days=1), dt.timedelta(seconds=1), dt.datetime(1969, 12, 30, 23, 59, 59)
+    # Made-up events: time, type, product, user.
+    rows = [
+        (START, "cart", 1, 1), (START, "cart", 1, 1), (START, "purchase", None, 1),
+        (START, "cart", 1, 2), (START + day, "purchase", 1, 2),
+        (START, "cart", 1, 3), (START + day + second, "purchase", 1, 3),
+        (START, "cart", 1, 4), (START - second, "purchase", 1, 4),
+        (old, "cart", 2, 5), (old, "cart", None, 5), (old + day, "purchase", 2, 5), (old, "cart", 2, 6), (START, None, 2, 6),
+        (START + second, "cart", 2, 7), (START + 2 * second, "cart", 2, 7), (START + day + second, "view", None, 8),
+    ]
+    spark.createDataFrame(as_raw(rows), RAW_EVENT_SCHEMA).write.parquet(f"{scratch}/raw")
+    stream = S.start_abandoned_carts(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/checkpoint")
+    stream.awaitTermination()
+    found = sorted(tuple(row) for row in S.read_abandoned_carts(spark, f"{scratch}/out").collect())
+    assert found == [(3, 1, START), (4, 1, START), (6, 2, old), (7, 2, START + second)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        stream.explain()
+    assert "StateStoreSave" in plan.getvalue() and "Arrow" not in plan.getvalue() and "Python" not in plan.getvalue()
+
+
 def test_visits(spark, scratch):
     want = []
     for at, _, product, user in sorted((row for row in made_up_events() if row[0] and row[3] is not None), key=lambda row: (row[3], row[0])):
